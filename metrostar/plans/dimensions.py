@@ -12,6 +12,7 @@ CITY_DIMENSION_SCHEMA = (
     "country_name STRING, country_map_code STRING, city_code STRING, "
     "city_name STRING, index_city INT"
 )
+INDICATOR_DIMENSION_SCHEMA = "variable_code STRING, variable_name STRING, index_variable BIGINT"
 CITY_DIMENSION_COLUMNS = [
     "country_name",
     "country_map_code",
@@ -80,12 +81,16 @@ def build_indicator_dimension(catalog: DataFrame) -> DataFrame:
 def upsert_city_dimension(old: DataFrame, register: DataFrame, countries: DataFrame) -> DataFrame:
     """Adds newly registered cities to an existing dimension, keeping every
     old key. Cities already present keep their row; names and countries come
-    from the new register. New codes are numbered m + 1, m + 2, ... in code
-    order, m being the largest old key (-1 for an empty dimension)."""
+    from the new register. New cities of listed countries are numbered
+    m + 1, m + 2, ... in code order, m being the largest old key (-1 for an
+    empty dimension)."""
     fresh = register_cities(register)
     old_keys = old.select("city_code", "index_city")
     kept = fresh.join(old_keys, "city_code", "inner")
-    added = fresh.join(old_keys, "city_code", "left_anti")
+    listed = countries.select(F.col("Code").alias("_code"))
+    added = fresh.join(old_keys, "city_code", "left_anti").join(
+        listed, country_prefix("city_code") == F.col("_code"), "left_semi"
+    )
     top = old.agg(F.max("index_city")).first()[0]
     start = 0 if top is None else int(top) + 1
     numbered_new = dense_index(added, "city_code", "index_city", offset=start)

@@ -170,7 +170,8 @@ def pivot_strict(
 # literal chain of inner self-joins, one per indicator, so repeated series
 # multiply exactly as the contract of the build states.
 
-def _cells_sql(matrix: str) -> str:
+def cells_sql(matrix: str) -> str:
+    """DuckDB: observed cells of a matrix with split key and year."""
     return f"""
     SELECT string_split(indic_ur_cities, ',')[1] AS variable,
            string_split(indic_ur_cities, ',')[2] AS region,
@@ -200,7 +201,7 @@ def _facts_sql(topic: Topic, value_sql: str, name: str) -> str:
     obs = f"""
 {topic.name}_{name}_obs AS (
     SELECT o.variable, d.index_city, o.year, {value_sql.replace('cell', 'o.cell')} AS value
-    FROM ({_cells_sql(topic.matrix)}) o
+    FROM ({cells_sql(topic.matrix)}) o
     JOIN city_dimension d ON o.region = d.city_code
     WHERE o.variable IN (SELECT variable_code FROM indicator_dimension) {bad}
 )"""
