@@ -105,6 +105,21 @@ def read_space_delimited(
     return _rename_by_position(_read_text(spark, path, " "), columns)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spreads an input that arrives in fewer partitions than the cluster
+    has cores (one large row group, one unsplittable file) over all cores.
+
+    The unpivot multiplies every matrix row by the number of years, so a
+    single-task scan would make one task do all of that work. Inputs that
+    already scan in enough partitions, as large inputs do, are returned
+    unchanged and pay no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The five raw inputs of one warehouse refresh."""
@@ -122,11 +137,12 @@ class RawTables:
 def load_source_dir(spark: SparkSession, source_dir: str) -> RawTables:
     """Opens the Parquet copies ``<name>.parquet`` of the raw inputs in a
     folder. All five are opened eagerly, so a missing input fails before any
-    job writes anything."""
+    job writes anything. Matrices read as too few partitions are spread
+    over the cluster (see :func:`spread_small_input`)."""
     base = source_dir.rstrip("/")
     return RawTables(
-        tourism_matrix=read_wide_matrix(spark, f"{base}/tourism_matrix.parquet"),
-        labour_matrix=read_wide_matrix(spark, f"{base}/labour_matrix.parquet"),
+        tourism_matrix=spread_small_input(read_wide_matrix(spark, f"{base}/tourism_matrix.parquet")),
+        labour_matrix=spread_small_input(read_wide_matrix(spark, f"{base}/labour_matrix.parquet")),
         city_register=read_code_list(
             spark, f"{base}/city_register.parquet", REGISTER_COLUMNS
         ),
