@@ -31,8 +31,8 @@ from metrostar.sources.store import TableStore
 FOCUS_COUNTRY_CODE = "XD"
 
 
-def _open(spark: SparkSession, source_dir: str) -> Warehouse:
-    return Warehouse(load_source_dir(spark, source_dir))
+def _open(spark: SparkSession, source_dir: str, materialize: bool = False) -> Warehouse:
+    return Warehouse(load_source_dir(spark, source_dir), materialize)
 
 
 def country_name_of(raw: RawTables, code: str) -> str | None:
@@ -393,6 +393,17 @@ MEMBER_OPTIONS_SQL = warehouse_sql(
 )
 
 
+def city_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    """City selector options of the focus country: label = value = name."""
+    wh = _open(spark, source_dir)
+    return A.city_options(wh.dimension, focus_country(wh))
+
+
+CITY_OPTIONS_SQL = warehouse_sql(
+    f"SELECT city_name AS label, city_name AS value FROM city_dimension WHERE country_name = {_sql_focus()}"
+)
+
+
 def having_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cities with more than (2016 - 2010) / 3 tourism fact rows."""
     return A.having_coverage(_open(spark, source_dir).facts(TOURISM), 2010, 2016)
@@ -430,7 +441,7 @@ TREND_COUNTRIES_SQL = _with_star(
 
 def trend_top_cities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly mean beds 2010-2016 of the focus country's top 10 cities."""
-    wh = _open(spark, source_dir)
+    wh = _open(spark, source_dir, materialize=True)
     return A.trend_top_cities(wh.star(TOURISM), focus_country(wh), 2010, 2016, "beds", "avg", 10)
 
 
@@ -655,7 +666,7 @@ ROLLING_THREE_YEAR_MEAN_SQL = _with_star(
 
 def city_vs_country_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each city's mean beds 2010-2018 against its country's mean."""
-    wh = _open(spark, source_dir)
+    wh = _open(spark, source_dir, materialize=True)
     return I.city_vs_country_gap(wh.star(TOURISM, range(2010, 2019)), 2010, 2018, "beds")
 
 
@@ -683,7 +694,7 @@ LABOUR_COUNTRY_SUMMARY_SQL = _with_star(
 
 def interpolate_missing_years(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly mean beds per city with gaps filled by interpolation."""
-    return I.interpolate_missing_years(_open(spark, source_dir).facts(TOURISM), "beds")
+    return I.interpolate_missing_years(_open(spark, source_dir, materialize=True).facts(TOURISM), "beds")
 
 
 INTERPOLATE_MISSING_YEARS_SQL = warehouse_sql(
@@ -706,12 +717,17 @@ def rejected_matrix_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Matrix series the build cannot use, with their first reason; the
     rejected rows are stored in a quarantine table."""
     wh = _open(spark, source_dir)
-    summary, rejected = Q.rejected_matrix_rows(
+    rejected = Q.rejected_matrix_rows(
         wh.raw.tourism_matrix, wh.raw.labour_matrix, wh.dimension, wh.raw.indicator_catalog
     )
     store = TableStore(spark, new_run_dir(spark, "quarantine"))
     store.replace({"rejected_matrix_rows": rejected})
-    return summary
+    return Q.rejection_summary(store.read("rejected_matrix_rows", QUARANTINE_SCHEMA))
+
+
+QUARANTINE_SCHEMA = (
+    "topic STRING, indic_ur_cities STRING, " + ", ".join(f"y{y} STRING" for y in MATRIX_YEARS) + ", reason STRING"
+)
 
 
 REJECTED_MATRIX_ROWS_SQL = warehouse_sql(

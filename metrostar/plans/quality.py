@@ -74,22 +74,24 @@ def parse_cells_exact(tourism_matrix: DataFrame, labour_matrix: DataFrame) -> Da
 
 def rejected_matrix_rows(
     tourism_matrix: DataFrame, labour_matrix: DataFrame, dimension: DataFrame, catalog: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Matrix rows the build cannot use, each with the first reason that
-    applies. Returns ``(summary, rejected_rows)``: the summary has one row
-    per (topic, key, reason) with its row count; the rows are the raw matrix
-    rows with ``topic`` and ``reason``, for a quarantine table.
-
-    Reasons are decided once per distinct key: the keys are counted, then
-    looked up in the catalog and the dimension.
+) -> DataFrame:
+    """The matrix rows the build cannot use, each with ``topic`` and the
+    first reason that applies, for a quarantine table.
+
+    Reasons in order: ``malformed_key`` (not exactly one comma, or an empty
+    side), ``bad_indicator`` (``:`` in the indicator), ``uncatalogued_indicator``,
+    ``not_city`` (6th place character not ``C``) and ``unknown_place`` (no
+    dimension city has that code). Each row is looked up directly: the small
+    catalog by indicator and the dimension's city codes by place, so the
+    matrix is shuffled at most once (not at all when the planner broadcasts
+    the dimension).
     """
     rows = tagged_matrices(tourism_matrix, labour_matrix)
-    keys = rows.groupBy("topic", MATRIX_KEY).agg(F.count(F.lit(1)).alias("rows"))
     parts = F.split(F.col(MATRIX_KEY), ",", -1)
-    keys = keys.withColumn("_variable", key_part(MATRIX_KEY, 0)).withColumn("_region", key_part(MATRIX_KEY, 1))
+    rows = rows.withColumn("_variable", key_part(MATRIX_KEY, 0)).withColumn("_region", key_part(MATRIX_KEY, 1))
     codes = catalog.select(F.col("indicator_code").alias("_variable"), F.lit(True).alias("_catalogued"))
     cities = dimension.select(F.col("city_code").alias("_region"), F.lit(True).alias("_known"))
-    looked = keys.join(codes, "_variable", "left").join(cities, "_region", "left")
+    looked = rows.join(codes, "_variable", "left").join(cities, "_region", "left")
     reason = (
         F.when((F.size(parts) != 2) | (F.col("_variable") == "") | (F.col("_region") == ""), "malformed_key")
         .when(F.col("_variable").contains(":"), "bad_indicator")
@@ -97,15 +99,14 @@ def rejected_matrix_rows(
         .when(F.substring("_region", 6, 1) != "C", "not_city")
         .when(F.col("_known").isNull(), "unknown_place")
     )
-    summary = (
-        looked.withColumn("reason", reason)
-        .filter(F.col("reason").isNotNull())
-        .select("topic", F.col(MATRIX_KEY).alias("key"), "reason", "rows")
-    )
-    rejected = rows.join(
-        summary.select("topic", F.col("key").alias(MATRIX_KEY), "reason"), ["topic", MATRIX_KEY], "inner"
-    )
-    return summary, rejected
+    data = [c for c in rows.columns if not c.startswith("_")]
+    return looked.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(*data, "reason")
+
+
+def rejection_summary(rejected: DataFrame) -> DataFrame:
+    """One row per (topic, raw key, reason) of rejected rows with their
+    count."""
+    return rejected.groupBy("topic", F.col(MATRIX_KEY).alias("key"), "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def duplicate_matrix_keys(tourism_matrix: DataFrame, labour_matrix: DataFrame) -> DataFrame:

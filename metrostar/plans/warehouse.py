@@ -18,6 +18,7 @@ from metrostar.plans.dimensions import (
 )
 from metrostar.plans.facts import build_facts, fact_schema
 from metrostar.plans.topics import LABOUR, TOURISM, Topic, topic_for
+from metrostar.session import shared_dir
 from metrostar.sources.raw import RawTables
 from metrostar.sources.store import TableStore
 
@@ -28,10 +29,17 @@ class Warehouse:
     Nothing runs until an action: each property is a DataFrame plan that
     Catalyst optimises together with the query that uses it (a year filter
     of a query, for instance, prunes the matrix columns read).
+
+    With ``materialize`` set, each fact table is computed once and
+    checkpointed to the session's shared folder, for queries that read the
+    facts in several branches; this also cuts the lineage, so a lost executor
+    does not force the build to be recomputed.
     """
 
-    def __init__(self, raw: RawTables):
+    def __init__(self, raw: RawTables, materialize: bool = False):
         self.raw = raw
+        self.materialize = materialize
+        self._stored: dict = {}
 
     @cached_property
     def dimension(self) -> DataFrame:
@@ -43,12 +51,26 @@ class Warehouse:
 
     def facts(self, topic: Topic | str, years: Sequence[int] | None = None, exact: bool = False) -> DataFrame:
         t = topic if isinstance(topic, Topic) else topic_for(topic)
-        return build_facts(self.raw.matrix(t.name), self.dimension, self.indicators, t, years, exact)
+        facts = build_facts(self.raw.matrix(t.name), self.dimension, self.indicators, t, years, exact)
+        if not self.materialize:
+            return facts
+        key = (t.name, tuple(years) if years is not None else None, exact)
+        if key not in self._stored:
+            self._stored[key] = checkpointed(facts)
+        return self._stored[key]
 
     def star(self, topic: Topic | str, years: Sequence[int] | None = None) -> DataFrame:
         return star(self.facts(topic, years), self.dimension)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def build_warehouse(spark: SparkSession, raw: RawTables, root: str) -> DataFrame:
     """Full refresh into the versioned store at ``root``.
 
