@@ -41,7 +41,9 @@ def year_columns(df: DataFrame) -> dict[int, str]:
     return years
 
 
-def _canonical_matrix(df: DataFrame) -> DataFrame:
+def canonical_matrix(df: DataFrame) -> DataFrame:
+    """Names the first column ``indic_ur_cities`` and each year column
+    ``y<year>``; other columns are dropped."""
     cols = [F.col(f"`{df.columns[0]}`").alias(MATRIX_KEY)]
     for name in df.columns[1:]:
         m = _YEAR_HEADER.match(name)
@@ -81,7 +83,7 @@ def read_wide_matrix(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
         raw = _read_text(spark, path, "\t")
     else:
         raw = spark.read.parquet(path)
-    return _canonical_matrix(raw)
+    return canonical_matrix(raw)
 
 
 def read_code_list(
@@ -135,3 +137,23 @@ def load_source_dir(spark: SparkSession, source_dir: str) -> RawTables:
             spark, f"{base}/indicator_catalog.parquet", CATALOG_COLUMNS
         ),
     )
+
+
+def load_delimited_sources(
+    spark: SparkSession,
+    tourism_tsv: str,
+    labour_tsv: str,
+    register_csv: str,
+    countries_txt: str,
+    catalog_csv: str,
+) -> RawTables:
+    """Opens the five raw inputs in their original text formats: the
+    tab-separated matrices, the comma-separated register and catalog and the
+    space-separated country list."""
+    return RawTables(
+        tourism_matrix=read_wide_matrix(spark, tourism_tsv, fmt="tsv"),
+        labour_matrix=read_wide_matrix(spark, labour_tsv, fmt="tsv"),
+        city_register=read_code_list(spark, register_csv, REGISTER_COLUMNS, fmt="csv"),
+        country_list=read_space_delimited(spark, countries_txt),
+        indicator_catalog=read_code_list(spark, catalog_csv, CATALOG_COLUMNS, fmt="csv"),
+    )

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from metrostar.operators.numbering import dense_index
 from metrostar.plans.dimensions import build_city_dimension, build_indicator_dimension, upsert_city_dimension
