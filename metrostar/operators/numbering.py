@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
-def dense_index(df: DataFrame, order: str, name: str, offset: int = 0) -> DataFrame:
+def dense_index(
+    df: DataFrame, order: str, name: str, offset: int = 0, partitions: int | None = None
+) -> DataFrame:
     """Adds ``name``: the 0-based rank of each row by ``order`` plus
     ``offset``. The values of ``order`` must be distinct.
 
@@ -18,11 +20,12 @@ def dense_index(df: DataFrame, order: str, name: str, offset: int = 0) -> DataFr
     sorted in each; a row's rank is its position in its task plus the number
     of rows in all earlier tasks. The per-task counts form a table with one
     row per task, small whatever the data size, which is broadcast back.
-    The number of range partitions is fixed (the session's shuffle
-    partitions), so adaptive execution cannot coalesce them differently in
-    the two branches that read the same shuffle.
+    The number of range partitions is fixed (``partitions``, by default the
+    session's shuffle partitions), so adaptive execution cannot coalesce them
+    differently in the two branches that read the same shuffle. A small
+    fixed code list needs only one.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
         df.repartitionByRange(parts, F.col(order))
         .sortWithinPartitions(order)

@@ -68,12 +68,13 @@ def build_city_dimension(register: DataFrame, countries: DataFrame) -> DataFrame
 
 def build_indicator_dimension(catalog: DataFrame) -> DataFrame:
     """The indicator dimension: catalog code and label as given, numbered
-    from 0 in code-point order of the code."""
+    from 0 in code-point order of the code. The catalog is a fixed code list
+    of a few dozen rows, so it is numbered in one task."""
     picked = catalog.select(
         F.col("indicator_code").alias("variable_code"),
         F.col("label").alias("variable_name"),
     )
-    return dense_index(picked, "variable_code", "index_variable").select(
+    return dense_index(picked, "variable_code", "index_variable", partitions=1).select(
         "variable_code", "variable_name", F.col("index_variable").cast("bigint")
     )
 

@@ -106,15 +106,45 @@ def build_facts(
     matrix scan; a filter on ``year`` of the full build gives the same rows.
     ``exact`` values cells by :func:`cell_number` instead of digit stripping.
     """
+    return locate_cities(pivoted_facts(wide, indicators, topic, years, exact), dimension).select(
+        *fact_columns(topic)
+    )
+
+
+def pivoted_facts(
+    wide: DataFrame,
+    indicators: DataFrame,
+    topic: Topic,
+    years: Sequence[int] | None = None,
+    exact: bool = False,
+) -> DataFrame:
+    """Fact rows keyed by place code (``region``) before the city lookup."""
     obs = exact_observations(wide, topic, years) if exact else digit_observations(wide, topic, years)
-    pivoted = pivot_complete(
+    return pivot_complete(
         catalogued(obs, indicators, topic),
         ["region", "year"],
         topic.measures,
         attributes=["index_variable"],
         carry={"index_variable": anchor_key(topic)},
     )
-    return locate_cities(pivoted, dimension).select(*fact_columns(topic))
+
+
+def build_star(
+    wide: DataFrame,
+    dimension: DataFrame,
+    indicators: DataFrame,
+    topic: Topic,
+    years: Sequence[int] | None = None,
+) -> DataFrame:
+    """Facts with their dimension attributes, from one join: the place
+    lookup that gives ``index_city`` also brings the city and country names,
+    so the dimension is joined once instead of once for the key and again
+    for the star."""
+    rows = pivoted_facts(wide, indicators, topic, years)
+    joined = rows.join(dimension, F.col("region") == F.col("city_code"), "inner")
+    return joined.select(
+        *fact_columns(topic), "country_name", "country_map_code", "city_code", "city_name"
+    )
 
 
 def build_tourism_facts(wide, dimension, indicators, years=None) -> DataFrame:

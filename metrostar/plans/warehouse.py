@@ -16,7 +16,7 @@ from metrostar.plans.dimensions import (
     build_indicator_dimension,
     upsert_city_dimension,
 )
-from metrostar.plans.facts import build_facts, fact_schema
+from metrostar.plans.facts import build_facts, build_star, fact_schema
 from metrostar.plans.topics import LABOUR, TOURISM, Topic, topic_for
 from metrostar.session import shared_dir
 from metrostar.sources.raw import RawTables
@@ -60,7 +60,12 @@ class Warehouse:
         return self._stored[key]
 
     def star(self, topic: Topic | str, years: Sequence[int] | None = None) -> DataFrame:
-        return star(self.facts(topic, years), self.dimension)
+        """Facts joined to the city dimension. Built in one dimension join,
+        or from the checkpointed facts when the warehouse materialises."""
+        t = topic if isinstance(topic, Topic) else topic_for(topic)
+        if self.materialize:
+            return star(self.facts(t, years), self.dimension)
+        return build_star(self.raw.matrix(t.name), self.dimension, self.indicators, t, years)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
