@@ -113,8 +113,10 @@ def merge_fact_delivery(store: TableStore, table: str, delivery: DataFrame, sche
     replaced by the delivery's rows for it; other rows stay. Only the years
     the delivery touches are rewritten; the other year folders of the stored
     version are kept as they are. Applying the same delivery twice gives the
-    same table. Returns the merged table.
+    same table. The delivery is checkpointed first, since its years, its
+    keys and its rows are all read from it. Returns the merged table.
     """
+    delivery = checkpointed(delivery)
     current = store.read(table, schema)
     years = [r[0] for r in delivery.select("year").distinct().collect()]
     if not years:
