@@ -69,3 +69,20 @@ def test_approx_distinct_within_five_percent(spark):
     assert est.keys() == exact.keys()
     for k, n in exact.items():
         assert abs(est[k] - n) <= 0.05 * n
+
+
+def test_approx_quartiles_per_country_within_rank_tolerance(spark):
+    wh = Warehouse(load_source_dir(spark, data_dir("odd")))
+    stars = wh.star(TOURISM, range(2010, 2019))
+    got = {r.country_name: r for r in Q.approx_measure_quartiles(stars, 2010, 2018, "beds").collect()}
+    values = {}
+    for r in stars.filter(F.col("beds").isNotNull()).select("country_name", "beds").collect():
+        values.setdefault(r.country_name, []).append(r.beds)
+    assert got.keys() == values.keys()
+    for country, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        assert got[country].n == n
+        for p, q in ((0.25, got[country].q25), (0.5, got[country].q50), (0.75, got[country].q75)):
+            ranks = [i + 1 for i, v in enumerate(vals) if v == q]
+            assert any(abs(r - p * n) <= 0.01 * n + 1 for r in ranks), (country, p)
