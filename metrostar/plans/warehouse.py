@@ -18,7 +18,7 @@ from metrostar.plans.dimensions import (
 )
 from metrostar.plans.facts import build_facts, build_star, fact_schema
 from metrostar.plans.topics import LABOUR, TOURISM, Topic, topic_for
-from metrostar.session import shared_dir
+from metrostar.session import new_run_dir
 from metrostar.sources.raw import RawTables
 from metrostar.sources.store import TableStore
 
@@ -30,10 +30,10 @@ class Warehouse:
     Catalyst optimises together with the query that uses it (a year filter
     of a query, for instance, prunes the matrix columns read).
 
-    With ``materialize`` set, each fact table is computed once and
-    checkpointed to the session's shared folder, for queries that read the
-    facts in several branches; this also cuts the lineage, so a lost executor
-    does not force the build to be recomputed.
+    With ``materialize`` set, each fact table is computed once and written
+    to the session's shared folder, for queries that read the facts in
+    several branches; this also cuts the lineage, so a lost executor does
+    not force the build to be recomputed.
     """
 
     def __init__(self, raw: RawTables, materialize: bool = False):
@@ -56,24 +56,26 @@ class Warehouse:
             return facts
         key = (t.name, tuple(years) if years is not None else None, exact)
         if key not in self._stored:
-            self._stored[key] = checkpointed(facts)
+            self._stored[key] = materialized(facts, f"facts_{t.name}")
         return self._stored[key]
 
     def star(self, topic: Topic | str, years: Sequence[int] | None = None) -> DataFrame:
         """Facts joined to the city dimension. Built in one dimension join,
-        or from the checkpointed facts when the warehouse materialises."""
+        or from the materialised facts when the warehouse materialises."""
         t = topic if isinstance(topic, Topic) else topic_for(topic)
         if self.materialize:
             return star(self.facts(t, years), self.dimension)
         return build_star(self.raw.matrix(t.name), self.dimension, self.indicators, t, years)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read back."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint(eager=True)
+def materialized(df: DataFrame, label: str = "materialized") -> DataFrame:
+    """``df`` written once as Parquet to a fresh folder below the session's
+    shared folder and read back. This cuts the lineage like a reliable
+    checkpoint, but computes the plan only once (a checkpoint of an
+    unpersisted plan computes it a second time to write it)."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def build_warehouse(spark: SparkSession, raw: RawTables, root: str) -> DataFrame:
@@ -113,10 +115,10 @@ def merge_fact_delivery(store: TableStore, table: str, delivery: DataFrame, sche
     replaced by the delivery's rows for it; other rows stay. Only the years
     the delivery touches are rewritten; the other year folders of the stored
     version are kept as they are. Applying the same delivery twice gives the
-    same table. The delivery is checkpointed first, since its years, its
+    same table. The delivery is materialised first, since its years, its
     keys and its rows are all read from it. Returns the merged table.
     """
-    delivery = checkpointed(delivery)
+    delivery = materialized(delivery, "delivery")
     current = store.read(table, schema)
     years = [r[0] for r in delivery.select("year").distinct().collect()]
     if not years:
