@@ -21,9 +21,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrostar.functions.cells import EXACT_DECIMAL, cell_digits, cell_number, is_city_code
+from metrostar.functions.cells import EXACT_DECIMAL, cell_digits, cell_number, is_city_code, key_part
 from metrostar.operators.reshape import observed_cells, pivot_complete
 from metrostar.plans.topics import LABOUR, TOURISM, Topic
+from metrostar.sources.raw import MATRIX_KEY
 
 
 def fact_schema(topic: Topic, exact: bool = False) -> str:
@@ -129,6 +130,19 @@ def pivoted_facts(
     )
 
 
+def restrict_to_country(wide: DataFrame, countries: DataFrame, country: str) -> DataFrame:
+    """Matrix rows whose place code starts with a code of the listed
+    countries named ``country`` (several codes may share a name).
+
+    A country's star rows can only come from such places, since the city
+    dimension attaches countries by code prefix; filtering the wide rows
+    first keeps every other country's cells out of the unpivot and the
+    shuffles. The country list is a small fixed code list."""
+    codes = countries.filter(F.col("English") == F.lit(country)).select(F.col("Code").alias("_code"))
+    prefix = F.substring(key_part(MATRIX_KEY, 1), 1, 2)
+    return wide.join(F.broadcast(codes), prefix == F.col("_code"), "left_semi")
+
+
 def build_star(
     wide: DataFrame,
     dimension: DataFrame,

@@ -248,7 +248,8 @@ PIVOT_COMPLETE_STRICT_SQL = warehouse_sql(
 def rank_cities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top 10 cities of the focus country by mean beds, 2010-2013."""
     wh = _open(spark, source_dir)
-    return A.rank_cities(wh.star(TOURISM, range(2010, 2014)), focus_country(wh), 2010, 2013, "beds", "avg", 10)
+    country = focus_country(wh)
+    return A.rank_cities(wh.star(TOURISM, range(2010, 2014), country), country, 2010, 2013, "beds", "avg", 10)
 
 
 RANK_CITIES_SQL = _with_star(
@@ -273,7 +274,8 @@ RANK_COUNTRIES_SQL = _with_star(
 def country_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total tourist nights of the focus country, 2010-2018."""
     wh = _open(spark, source_dir)
-    return A.country_aggregate(wh.star(TOURISM, range(2010, 2019)), focus_country(wh), 2010, 2018, "nights", "sum")
+    country = focus_country(wh)
+    return A.country_aggregate(wh.star(TOURISM, range(2010, 2019), country), country, 2010, 2018, "nights", "sum")
 
 
 COUNTRY_AGGREGATE_SQL = _with_star(
@@ -303,8 +305,9 @@ def drill_down(spark: SparkSession, source_dir: str) -> DataFrame:
     """Country selected, no cities: the focus country's cities by highest
     unemployment rate, 2012-2018."""
     wh = _open(spark, source_dir)
+    country = focus_country(wh)
     return A.drill_down(
-        wh.star(LABOUR, range(2012, 2019)), 2012, 2018, "unem_rate", "max", 1000, country=focus_country(wh)
+        wh.star(LABOUR, range(2012, 2019), country), 2012, 2018, "unem_rate", "max", 1000, country=country
     )
 
 
@@ -442,7 +445,8 @@ TREND_COUNTRIES_SQL = _with_star(
 def trend_top_cities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly mean beds 2010-2016 of the focus country's top 10 cities."""
     wh = _open(spark, source_dir, materialize=True)
-    return A.trend_top_cities(wh.star(TOURISM), focus_country(wh), 2010, 2016, "beds", "avg", 10)
+    country = focus_country(wh)
+    return A.trend_top_cities(wh.star(TOURISM, country=country), country, 2010, 2016, "beds", "avg", 10)
 
 
 TREND_TOP_CITIES_SQL = _with_star(
@@ -523,7 +527,8 @@ YEAR_OVER_YEAR_CHANGE_SQL = warehouse_sql(
 def rank_cities_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top three cities of the focus country per year by mean beds."""
     wh = _open(spark, source_dir)
-    return I.rank_cities_per_year(wh.star(TOURISM, range(2010, 2019)), focus_country(wh), 2010, 2018, "beds")
+    country = focus_country(wh)
+    return I.rank_cities_per_year(wh.star(TOURISM, range(2010, 2019), country), country, 2010, 2018, "beds")
 
 
 RANK_CITIES_PER_YEAR_SQL = _with_star(

@@ -16,7 +16,7 @@ from metrostar.plans.dimensions import (
     build_indicator_dimension,
     upsert_city_dimension,
 )
-from metrostar.plans.facts import build_facts, build_star, fact_schema
+from metrostar.plans.facts import build_facts, build_star, fact_schema, restrict_to_country
 from metrostar.plans.topics import LABOUR, TOURISM, Topic, topic_for
 from metrostar.session import new_run_dir
 from metrostar.sources.raw import RawTables
@@ -49,23 +49,42 @@ class Warehouse:
     def indicators(self) -> DataFrame:
         return build_indicator_dimension(self.raw.indicator_catalog)
 
-    def facts(self, topic: Topic | str, years: Sequence[int] | None = None, exact: bool = False) -> DataFrame:
+    def matrix(self, topic: Topic, country: str | None = None) -> DataFrame:
+        """The topic's matrix, restricted to a country's places if given."""
+        wide = self.raw.matrix(topic.name)
+        if country is None:
+            return wide
+        return restrict_to_country(wide, self.raw.country_list, country)
+
+    def facts(
+        self,
+        topic: Topic | str,
+        years: Sequence[int] | None = None,
+        exact: bool = False,
+        country: str | None = None,
+    ) -> DataFrame:
+        """The topic's fact rows; ``years`` and ``country`` narrow the build
+        (a country keeps at least all rows of its cities, and callers filter
+        by name as usual)."""
         t = topic if isinstance(topic, Topic) else topic_for(topic)
-        facts = build_facts(self.raw.matrix(t.name), self.dimension, self.indicators, t, years, exact)
+        facts = build_facts(self.matrix(t, country), self.dimension, self.indicators, t, years, exact)
         if not self.materialize:
             return facts
-        key = (t.name, tuple(years) if years is not None else None, exact)
+        key = (t.name, tuple(years) if years is not None else None, exact, country)
         if key not in self._stored:
             self._stored[key] = materialized(facts, f"facts_{t.name}")
         return self._stored[key]
 
-    def star(self, topic: Topic | str, years: Sequence[int] | None = None) -> DataFrame:
+    def star(
+        self, topic: Topic | str, years: Sequence[int] | None = None, country: str | None = None
+    ) -> DataFrame:
         """Facts joined to the city dimension. Built in one dimension join,
-        or from the materialised facts when the warehouse materialises."""
+        or from the materialised facts when the warehouse materialises.
+        ``country`` restricts the matrix to that country's places first."""
         t = topic if isinstance(topic, Topic) else topic_for(topic)
         if self.materialize:
-            return star(self.facts(t, years), self.dimension)
-        return build_star(self.raw.matrix(t.name), self.dimension, self.indicators, t, years)
+            return star(self.facts(t, years, country=country), self.dimension)
+        return build_star(self.matrix(t, country), self.dimension, self.indicators, t, years)
 
 
 def materialized(df: DataFrame, label: str = "materialized") -> DataFrame:

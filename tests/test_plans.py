@@ -37,3 +37,16 @@ def test_stored_facts_prune_year_folders(spark, scratch):
     df = in_years(store.read("tourism_facts", fact_schema(TOURISM)), 2010, 2013)
     plan = plan_of(df)
     assert "PartitionFilters: [isnotnull(year" in plan and "year#" in plan
+
+
+def test_country_restriction_keeps_the_country_rows(spark):
+    from metrostar.plans.analytics import of_country
+
+    wh = Warehouse(load_source_dir(spark, data_dir("odd")))
+    names = [r.English for r in wh.raw.country_list.select("English").distinct().limit(4).collect()]
+    for name in names:
+        restricted = of_country(wh.star(TOURISM, range(2010, 2019), name), name)
+        full = of_country(wh.star(TOURISM, range(2010, 2019)), name)
+        a = sorted((tuple(r) for r in restricted.collect()), key=repr)
+        b = sorted((tuple(r) for r in full.collect()), key=repr)
+        assert a == b and a, name
