@@ -83,3 +83,23 @@ def test_expansion_in_chunks(spark):
     assert out.columns == ["k"]
     counts = {r["k"]: r["count"] for r in out.groupBy("k").count().collect()}
     assert counts == {"x": 10, "y": 1, "z": 7}
+
+
+def test_facts_do_not_depend_on_partitioning_or_reruns(spark):
+    from metrostar.plans.topics import LABOUR
+    from metrostar.sources.raw import RawTables, load_source_dir
+
+    from .conftest import data_dir
+
+    raw = load_source_dir(spark, data_dir("odd"))
+    spread = RawTables(
+        raw.tourism_matrix.repartition(5),
+        raw.labour_matrix.repartition(3),
+        raw.city_register.repartition(4),
+        raw.country_list,
+        raw.indicator_catalog,
+    )
+    for topic in (TOURISM, LABOUR):
+        once = rows_of(Warehouse(raw).facts(topic))
+        assert once == rows_of(Warehouse(spread).facts(topic))
+        assert once == rows_of(Warehouse(raw).facts(topic))

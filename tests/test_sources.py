@@ -76,3 +76,15 @@ def test_merge_replaces_only_delivered_city_years(spark, scratch):
     assert once == expected
     twice = sorted(tuple(r) for r in merge_fact_delivery(store, "f", delivery, FACTS).collect())
     assert twice == expected
+
+
+def test_missing_input_fails_before_anything_is_written(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from metrostar.plans.warehouse import build_warehouse
+    from metrostar.sources.raw import load_source_dir
+
+    with pytest.raises(AnalysisException):
+        build_warehouse(spark, load_source_dir(spark, f"{scratch}/no_such_folder"), f"{scratch}/wh")
+    assert TableStore(spark, f"{scratch}/wh").latest_commit() is None
