@@ -3,6 +3,8 @@
 from metrostar.sources.raw import (
     MATRIX_KEY,
     RawTables,
+    canonical_matrix,
+    load_delimited_sources,
     load_source_dir,
     read_code_list,
     read_space_delimited,
@@ -15,6 +17,8 @@ __all__ = [
     "MATRIX_KEY",
     "RawTables",
     "TableStore",
+    "canonical_matrix",
+    "load_delimited_sources",
     "load_source_dir",
     "read_code_list",
     "read_space_delimited",

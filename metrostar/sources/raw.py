@@ -43,7 +43,10 @@ def year_columns(df: DataFrame) -> dict[int, str]:
 
 def canonical_matrix(df: DataFrame) -> DataFrame:
     """Names the first column ``indic_ur_cities`` and each year column
-    ``y<year>``; other columns are dropped."""
+    ``y<year>``; other columns are dropped. A table already in that form
+    is returned as it is."""
+    if df.columns[0] == MATRIX_KEY and all(re.fullmatch(r"y\d{4}", c) for c in df.columns[1:]):
+        return df
     cols = [F.col(f"`{df.columns[0]}`").alias(MATRIX_KEY)]
     for name in df.columns[1:]:
         m = _YEAR_HEADER.match(name)
@@ -53,6 +56,8 @@ def canonical_matrix(df: DataFrame) -> DataFrame:
 
 
 def _rename_by_position(df: DataFrame, names: list[str]) -> DataFrame:
+    if df.columns == names:
+        return df
     cols = [
         F.col(f"`{old}`").alias(new) for old, new in zip(df.columns, names, strict=False)
     ]
