@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metrostar.operators.ranking import rank_within
+from metrostar.operators.ranking import rank_within, top_k
 from metrostar.plans.analytics import in_years, of_country
 from metrostar.plans.topics import LABOUR, TOURISM
 
@@ -159,6 +159,33 @@ def trend_slope_per_city(facts: DataFrame, measure: str, min_points: int = 3) ->
     )
 
 
+def rank_cities_by_growth(
+    stars: DataFrame, country: str, lo: int, hi: int, measure: str, n: int = 10, min_points: int = 3
+) -> DataFrame:
+    """The ``n`` cities of one country whose yearly mean of ``measure``
+    grows fastest over ``lo..hi``: the least-squares slope of the yearly
+    value on year, over cities with at least ``min_points`` known yearly
+    values. Ties go to the smaller ``index_city``.
+
+    Both groupings aggregate partially before their shuffle (the slope is a
+    sum-based aggregate), and the ranking is a bounded top-k."""
+    yearly = (
+        in_years(of_country(stars, country), lo, hi)
+        .groupBy("index_city", "city_name", "year")
+        .agg(F.avg(measure).alias("value"))
+        .filter(F.col("value").isNotNull())
+    )
+    slopes = (
+        yearly.groupBy("index_city", "city_name")
+        .agg(
+            F.count(F.lit(1)).alias("points"),
+            F.regr_slope(F.col("value"), F.col("year").cast("double")).alias("slope"),
+        )
+        .filter(F.col("points") >= min_points)
+    )
+    return top_k(slopes.select("index_city", "city_name", "points", "slope"), n, ["index_city"], by="slope")
+
+
 def year_gaps_per_city(facts: DataFrame) -> DataFrame:
     """Per city: first and last year with facts, the number of distinct
     years and the years missing in between, ascending."""

@@ -645,6 +645,22 @@ TREND_SLOPE_PER_CITY_SQL = warehouse_sql(
 )
 
 
+def rank_cities_by_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 10 cities of the focus country whose yearly mean beds grew
+    fastest over 2005-2018 (least-squares slope, 3+ known years)."""
+    wh = _open(spark, source_dir)
+    country = focus_country(wh)
+    return I.rank_cities_by_growth(wh.star(TOURISM, range(2005, 2019), country), country, 2005, 2018, "beds", 10)
+
+
+RANK_CITIES_BY_GROWTH_SQL = _with_star(
+    "SELECT index_city, city_name, count(*) AS points, regr_slope(value, year) AS slope FROM (SELECT index_city, "
+    f"city_name, year, avg(beds) AS value FROM tourism_star WHERE country_name = {_sql_focus()} "
+    "AND year BETWEEN 2005 AND 2018 GROUP BY index_city, city_name, year) WHERE value IS NOT NULL "
+    "GROUP BY index_city, city_name HAVING count(*) >= 3 ORDER BY slope DESC NULLS LAST, index_city LIMIT 10"
+)
+
+
 def year_gaps_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last tourism year per city and the years missing."""
     return I.year_gaps_per_city(_open(spark, source_dir).facts(TOURISM))

@@ -1,3 +1,4 @@
+from pyspark.sql import functions as F
 
 from metrostar.operators.numbering import dense_index
 from metrostar.plans.dimensions import build_city_dimension, build_indicator_dimension, upsert_city_dimension
@@ -46,6 +47,22 @@ def test_dense_index_matches_sorted_positions(spark):
     assert [r.i for r in out] == list(range(10, 10 + len(out)))
 
 
+def test_dense_index_stable_when_input_order_changes(spark):
+    # The input is shuffled anew on every evaluation and carries a column that
+    # one branch prunes; keys must still be unique and follow the order.
+    spark.conf.set("spark.sql.shuffle.partitions", "6")
+    try:
+        base = spark.range(0, 20000, numPartitions=16).select(
+            F.format_string("c%06d", (F.col("id") * 7919) % 5003).alias("k"), F.col("id")
+        )
+        df = base.groupBy("k").agg(F.min("id").alias("first_id"))
+        out = dense_index(df, "k", "i").select("k", "i").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert sorted(r.i for r in out) == list(range(5003))
+    assert [r.k for r in sorted(out, key=lambda r: r.i)] == sorted(r.k for r in out)
+
+
 def test_indicator_numbering(spark):
     dim = build_indicator_dimension(catalog(spark, ["CR2010I", "CR1003I", "EC1001I"])).orderBy("index_variable")
     assert [(r.variable_code, r.index_variable) for r in dim.collect()] == [

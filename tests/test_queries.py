@@ -136,3 +136,32 @@ def test_top_city_ties_by_smallest_key(spark):
     s = star(spark, [(4, 2010, 9, "D", "X", "X"), (2, 2010, 9, "B", "X", "X"), (3, 2010, 1, "C", "X", "X")])
     out = I.top_city_per_country(s, 2010, 2010, "beds").collect()
     assert [(r.country_name, r.index_city, r.city_name, r.fact) for r in out] == [("X", 2, "B", 9.0)]
+
+
+def test_growth_ranking_matches_brute_force_fit(spark):
+    import numpy as np
+
+    rows = [
+        # City 1: a repeated year (averaged), a NULL year and a year outside the range.
+        (1, 2009, 500, "A", "Xland", "XXL"), (1, 2010, 2, "A", "Xland", "XXL"), (1, 2010, 4, "A", "Xland", "XXL"),
+        (1, 2011, None, "A", "Xland", "XXL"), (1, 2012, 7, "A", "Xland", "XXL"), (1, 2013, 8, "A", "Xland", "XXL"),
+        # City 2 grows by one per year; city 5 the same, so the smaller key wins the tie.
+        (5, 2010, 1, "E", "Xland", "XXL"), (5, 2011, 2, "E", "Xland", "XXL"), (5, 2012, 3, "E", "Xland", "XXL"),
+        (2, 2010, 1, "B", "Xland", "XXL"), (2, 2011, 2, "B", "Xland", "XXL"), (2, 2012, 3, "B", "Xland", "XXL"),
+        # City 3 has two known years only; city 4 is in another country.
+        (3, 2010, 1, "C", "Xland", "XXL"), (3, 2013, 90, "C", "Xland", "XXL"), (3, 2012, None, "C", "Xland", "XXL"),
+        (4, 2010, 1, "D", "Yland", "YYL"), (4, 2011, 50, "D", "Yland", "YYL"), (4, 2012, 99, "D", "Yland", "YYL"),
+    ]
+    out = I.rank_cities_by_growth(star(spark, rows), "Xland", 2010, 2013, "beds", n=10).collect()
+
+    def fit(pts):
+        return np.polyfit([p[0] for p in pts], [p[1] for p in pts], 1)[0]
+
+    expected = sorted(
+        [(1, 3, fit([(2010, 3.0), (2012, 7.0), (2013, 8.0)])), (2, 3, 1.0), (5, 3, 1.0)],
+        key=lambda t: (-t[2], t[0]),
+    )
+    assert [(r.index_city, r.points) for r in out] == [(k, p) for k, p, _ in expected]
+    assert [r.slope for r in out] == pytest.approx([s for _, _, s in expected])
+    top = I.rank_cities_by_growth(star(spark, rows), "Xland", 2010, 2013, "beds", n=2).collect()
+    assert [r.index_city for r in top] == [k for k, _, _ in expected][:2]
