@@ -65,6 +65,9 @@ def dense_index(
     """
     parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bounds = bucket_bounds(df, order, parts)
+    if not bounds:
+        # One bucket: a small list (or at most one distinct value) numbered in one task.
+        return df.withColumn(name, F.row_number().over(Window.orderBy(F.asc_nulls_first(order))) - 1 + F.lit(offset))
     tagged = df.withColumn("_bucket", bucket_of(F.col(order), bounds))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
