@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrostar.llm import language_id, toxicity
+from metrostar.llm import language_id, mixing, sharding, toxicity
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -37,3 +37,34 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     codes = language_id.learn_languages(docs, _fold(4) != 2)
     held_out = F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out")
     return language_id.identify_language(docs.drop("lang"), codes).select("doc_id", held_out, "lang_pred", "score", "ambiguous")
+
+
+def byte_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents in 40 shards of near equal bytes. Equal texts share a
+    shard unless they alone are a large part of one."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    rows = docs.withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
+    return sharding.shard_by_size(rows, 40).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def word_count(text: str):
+    """Words of a text column that end at ASCII white space; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
+def repeating_weights(sources: list) -> list[int]:
+    """5, 2, 1, 5, 2, 1, ... for the ordered sources."""
+    return [(5, 2, 1)[index % 3] for index in range(len(sources))]
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words the training mix takes of every document, when the
+    sources are weighted 5, 2, 1 in turn."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "source")
+    mixed = mixing.mix_sources(docs, F.array("source"), word_count("text"), repeating_weights)
+    goal = F.col("targets")[0]
+    return mixed.select(
+        "doc_id", "size", goal["size"].alias("source_size"), goal["target"].alias("target"), (F.col("repeats") * F.col("size")).alias("taken")
+    )
