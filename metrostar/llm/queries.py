@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrostar.llm import language_id, mixing, sharding, toxicity
+from metrostar.llm import language_id, mixing, phrase_index, sharding, toxicity
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -68,3 +68,18 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return mixed.select(
         "doc_id", "size", goal["size"].alias("source_size"), goal["target"].alias("target"), (F.col("repeats") * F.col("size")).alias("taken")
     )
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document repeats ten or more consecutive words of a
+    benchmark item (a shorter item whole), and which items those are."""
+    index = phrase_index.build_index(_table(spark, source_dir, "documents"))
+    matches = phrase_index.find_phrases(index, _table(spark, source_dir, "benchmark"), length=10)
+    return phrase_index.covered_words(index, matches).select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
