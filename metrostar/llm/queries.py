@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrostar.llm import language_id, mixing, phrase_index, sharding, toxicity
+from metrostar.llm import language_id, mixing, phrase_index, sharding, shingle_join, toxicity
+from metrostar.llm.tables import checkpointed
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -83,3 +84,12 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def linked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every document the smallest doc_id reachable over links between
+    documents that share nine tenths of their three-word shingles."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    classes = checkpointed(shingle_join.similarity_classes(docs, size=3, part=90, whole=100).drop("text"))
+    least = classes.where(F.col("class_id").isNotNull()).groupBy("class_id").agg(F.min("doc_id").alias("least"))
+    return classes.join(least, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
