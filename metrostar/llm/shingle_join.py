@@ -220,7 +220,8 @@ def _family_rows(texts: DataFrame, families: DataFrame, size: int) -> DataFrame:
 
     named = texts.select("text", set_names(size)("text")["name"].alias("name"))
     members = named.join(families.withColumnRenamed("node", "name"), "name").select("text", "name", "component", "rows")
-    return members.mapInArrow(sets_of, "name long, component long, rows long, grams array<long>").dropDuplicates(["name"])
+    # Copies go first; their shuffle also keeps both Python steps from holding memory at once.
+    return members.dropDuplicates(["name"]).mapInArrow(sets_of, "name long, component long, rows long, grams array<long>")
 
 
 def _set_rows(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
