@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrostar.llm import language_id, mixing, phrase_index, sharding, shingle_join, toxicity
+from metrostar.llm import language_id, license_alignment, mixing, page_wrappers, phrase_index, sharding, shingle_join, toxicity
 from metrostar.llm.tables import checkpointed
 
 
@@ -93,3 +93,14 @@ def linked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     classes = checkpointed(shingle_join.similarity_classes(docs, size=3, part=90, whole=100).drop("text"))
     least = classes.where(F.col("class_id").isNotNull()).groupBy("class_id").agg(F.min("doc_id").alias("least"))
     return classes.join(least, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, source_dir, "pages").select("page_id", "url", "html")
+    return page_wrappers.extract_main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every license notice in every document, with its coverage and place."""
+    return license_alignment.scan_licenses(_table(spark, source_dir, "documents"))
