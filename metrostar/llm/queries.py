@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrostar.llm import language_id, license_alignment, mixing, page_wrappers, phrase_index, sharding, shingle_join, toxicity
+from metrostar.llm import language_id, license_alignment, line_dedup, mixing, page_wrappers, phrase_index, sharding, shingle_join, toxicity
 from metrostar.llm.tables import checkpointed
 
 
@@ -104,3 +104,9 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every license notice in every document, with its coverage and place."""
     return license_alignment.scan_licenses(_table(spark, source_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every line of every document, with whether it is the one to keep among
+    its near-duplicates."""
+    return line_dedup.mark_repeated_lines(_table(spark, source_dir, "documents")).select("doc_id", "line_no", "component", "kept")

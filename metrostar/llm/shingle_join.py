@@ -130,7 +130,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield rest
 
 
-def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by key and name, each name once for keys of several names."""
     for table in _runs(batches):
         key, name = table["key"].to_numpy(), table["name"].to_numpy()
@@ -251,7 +251,7 @@ def similar_sets(texts: DataFrame, size: int, part: int, whole: int) -> DataFram
     is at least part / whole; sets without a link are left out."""
     texts = texts.select("text")
     keys = _block_keys(texts, size, ColumnBlocks(part, whole)).repartition("key").sortWithinPartitions("key", "name")
-    shared = checkpointed(keys.mapInArrow(_shared_keys, "key long, name long"))
+    shared = checkpointed(keys.mapInArrow(shared_keys, "key long, name long"))
     counts = _range_counts(texts, size).dropDuplicates(["name"])
     described = shared.join(counts, "name").repartition("key").sortWithinPartitions("key", "name")
     families = connected_components(described.mapInArrow(_possible_links(part, whole), "a long, b long"))

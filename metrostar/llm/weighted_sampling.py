@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 SLOTS = 32
 #: Draws are compared in steps of 2**-24.
 _STEPS = 1 << 24
-_LEAST = -(1 << 63)
 
 
 def weighted_words(docs: DataFrame, keys: Sequence[str], text: str = "text") -> DataFrame:
@@ -27,7 +26,7 @@ def weighted_words(docs: DataFrame, keys: Sequence[str], text: str = "text") ->
 
     term is a hash; the weight is 1 + ln(times the word occurs). Words end at
     white space. A text without words has one term for emptiness."""
-    words = F.split(F.trim(F.lower(F.coalesce(text, F.lit("")))), r"\s+")
+    words = F.split(F.btrim(F.lower(F.coalesce(text, F.lit(""))), F.lit(" \t\n\x0b\f\r")), r"\s+")
     terms = docs.select(*keys, F.explode(words).alias("word")).select(*keys, F.xxhash64("word").alias("term"))
     return terms.groupBy(*keys, "term").agg(F.count("*").alias("times")).select(*keys, "term", (1 + F.ln("times")).alias("weight"))
 
