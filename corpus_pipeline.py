@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from metrostar.llm import mixing, phrase_index, sharding, shingle_join, toxicity
 from metrostar.llm.queries import repeating_weights, word_count
-from metrostar.llm.tables import stored
+from metrostar.llm.tables import stored, with_small_batches
 
 SHARDS = 40
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
+    with_small_batches(spark)
     machine = toxicity.learn_toxicity(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
     return toxicity.score_toxicity(docs, machine, "_toxicity").where("_toxicity < 0.5").drop("_toxicity")
 
@@ -30,6 +31,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str
     """One document of each group that is linked by four fifths of its
     five-word shingles: the one with the smallest doc_id. Documents without
     words are in no group and stay."""
+    with_small_batches(spark)
     classes = shingle_join.similarity_classes(docs, size=5, part=4, whole=5)
     row = F.struct(*docs.columns)
     chosen = classes.where(F.col("class_id").isNotNull()).groupBy("class_id").agg(F.min_by(row, F.struct("doc_id", "text")).alias("_row"))
@@ -38,6 +40,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that repeat no ten consecutive words of a benchmark item."""
+    with_small_batches(spark)
     marked = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     index = phrase_index.build_index(marked, id_column="_row")
     leaks = phrase_index.find_phrases(index, spark.read.parquet(f"{source_dir}/benchmark.parquet"), length=10)

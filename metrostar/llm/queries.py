@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrostar.llm import language_id, license_alignment, line_dedup, mixing, page_wrappers, phrase_index, sharding, shingle_join, toxicity
-from metrostar.llm.tables import checkpointed
+from metrostar.llm.tables import checkpointed, with_small_batches
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{source_dir}/{name}.parquet")
+    return with_small_batches(spark).read.parquet(f"{source_dir}/{name}.parquet")
 
 
 def _fold(folds: int):

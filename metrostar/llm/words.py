@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are worked on at once (one longer text is a block of its own).
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 _BYTES = np.arange(256)
 #: A-Z to a-z; every other byte stays.
