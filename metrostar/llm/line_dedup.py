@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrostar.llm.components import connected_components
-from metrostar.llm.shingle_join import TILE_ROWS, overlap_links, shared_keys, small_side
+from metrostar.llm.shingle_join import TILE_ROWS, overlap_links, possible_links, range_counts, shared_keys, small_side
 from metrostar.llm.tables import checkpointed
 from metrostar.llm.words import LOWER, blocks, mix, text_bytes
 
@@ -92,12 +92,19 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1).view(np.int64)), pa.array(owner)], ["key", "name"])
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by key and name, edges from each name to the one before it."""
-    for batch in shared_keys(batches):
-        key, name = batch.column("key").to_numpy(), batch.column("name").to_numpy()
-        same = np.flatnonzero(key[1:] == key[:-1])
-        yield pa.RecordBatch.from_arrays([pa.array(name[same + 1]), pa.array(name[same])], ["a", "b"])
+def _line_sets(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each line, and where each line's begin."""
+    shingles, first = line_shingles(lines)
+    sets = [np.unique(shingles[a:b]) for a, b in zip(first, first[1:])]
+    return np.concatenate([shingles[:0], *sets]), np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int64)
+
+
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each line's number of shingles, in all and in each column range."""
+    for names, lines in _distinct_lines(batches):
+        shingles, first = _line_sets(lines)
+        rows = pa.array([row.tobytes() for row in range_counts(shingles, first)], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(np.diff(first)), rows], ["name", "grams", "counts"])
 
 
 def _multiply(table: pa.Table) -> pa.Table:
@@ -105,10 +112,7 @@ def _multiply(table: pa.Table) -> pa.Table:
     table = table.sort_by("name")
     lines = table["line"].combine_chunks()
     lines = pa.concat_arrays(lines.chunks) if isinstance(lines, pa.ChunkedArray) else lines
-    shingles, first = line_shingles(lines)
-    sets = [np.unique(shingles[a:b]) for a, b in zip(first, first[1:])]
-    ends = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int64)
-    a, b = overlap_links(table["name"].to_numpy(), np.concatenate(sets), ends, PART, WHOLE)
+    a, b = overlap_links(table["name"].to_numpy(), *_line_sets(lines), PART, WHOLE)
     return pa.table({"a": pa.array(a), "b": pa.array(b)})
 
 
@@ -116,7 +120,12 @@ def line_components(lines: DataFrame) -> DataFrame:
     """Components of near-duplicate lines, as (node, component), from (name,
     line). Lines without a near-duplicate are left out."""
     keys = lines.mapInArrow(_keyed, "key long, name long").repartition("key").sortWithinPartitions("key", "name")
-    families = connected_components(keys.mapInArrow(_neighbours, "a long, b long"))
+    shared = checkpointed(keys.mapInArrow(shared_keys, "key long, name long"))
+    likely = lines.join(small_side(checkpointed(shared.select("name").distinct())), "name").dropDuplicates(["name"])
+    counts = likely.mapInArrow(_described, "name long, grams long, counts binary")
+    # Of lines with a common band, those go that differ too much in some column ranges.
+    described = shared.join(counts, "name").repartition("key").sortWithinPartitions("key", "name")
+    families = connected_components(described.mapInArrow(possible_links(PART, WHOLE), "a long, b long"))
     families = checkpointed(families.join(families.groupBy("component").agg(F.count("*").alias("rows")), "component"))
     members = lines.join(small_side(families.withColumnRenamed("node", "name")), "name").dropDuplicates(["name"])
     groups = F.lit(max(1, families.count() // TILE_ROWS))

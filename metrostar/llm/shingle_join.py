@@ -36,6 +36,13 @@ PAIRS = 1 << 18
 BROADCAST_ROWS = 1_000_000
 
 
+def range_counts(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """N-grams of each row in each column range, up to 255."""
+    rows = len(first) - 1
+    cells = np.repeat(np.arange(rows), np.diff(first)) * RANGES + (grams % np.uint64(RANGES)).astype(np.int64)
+    return np.minimum(np.bincount(cells, minlength=rows * RANGES), 255).astype(np.uint8).reshape(-1, RANGES)
+
+
 class GramSets:
     """The distinct n-grams of some texts. `grams[first[i]:first[i + 1]]` are
     those of text i, in order; `names[i]` identifies the set (0: empty)."""
@@ -55,11 +62,6 @@ class GramSets:
         if len(full):
             self.names[full] = mix(np.add.reduceat(mix(self.grams), self.first[full]) + self.sizes[full].astype(np.uint64))
 
-    def range_counts(self) -> np.ndarray:
-        """N-grams of each text in each column range, up to 255."""
-        cells = self.owner * RANGES + (self.grams % np.uint64(RANGES)).astype(np.int64)
-        return np.minimum(np.bincount(cells, minlength=len(self.sizes) * RANGES), 255).astype(np.uint8).reshape(-1, RANGES)
-
 
 def _distinct_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[GramSets, np.ndarray]]:
     """Gram sets of a task's texts, and the indexes of those not seen before
@@ -103,7 +105,7 @@ def _block_keys(texts: DataFrame, size: int, columns: ColumnBlocks) -> DataFrame
 def _range_counts(texts: DataFrame, size: int) -> DataFrame:
     def counts(batches):
         for sets, new in _distinct_sets(batches, size):
-            rows = pa.array([row.tobytes() for row in sets.range_counts()[new]], pa.binary())
+            rows = pa.array([row.tobytes() for row in range_counts(sets.grams, sets.first)[new]], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(sets.names[new].view(np.int64)), pa.array(sets.sizes[new].astype(np.int64)), rows], ["name", "grams", "counts"]
             )
@@ -142,7 +144,7 @@ def shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(key[shared]), pa.array(name[shared])], ["key", "name"])
 
 
-def _possible_links(part: int, whole: int):
+def possible_links(part: int, whole: int):
     """For rows sorted by key: joins rows of one key that may be similar, as
     edges to the first row of those that are connected. All rows of a key
     with more than TILE_ROWS are taken for connected; their product decides."""
@@ -254,7 +256,7 @@ def similar_sets(texts: DataFrame, size: int, part: int, whole: int) -> DataFram
     shared = checkpointed(keys.mapInArrow(shared_keys, "key long, name long"))
     counts = _range_counts(texts, size).dropDuplicates(["name"])
     described = shared.join(counts, "name").repartition("key").sortWithinPartitions("key", "name")
-    families = connected_components(described.mapInArrow(_possible_links(part, whole), "a long, b long"))
+    families = connected_components(described.mapInArrow(possible_links(part, whole), "a long, b long"))
 
     families = checkpointed(families.join(families.groupBy("component").agg(F.count("*").alias("rows")), "component"))
     members = families.count()
