@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 EXACT_DECIMAL = "decimal(38,6)"
 
 # A number before the flag: optional minus, digits, optional 1-6 decimals.
-_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]{1,6})?$"
+_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]{1,6})?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # Sampled keys per bucket when choosing bucket boundaries.
 _SAMPLES_PER_BUCKET = 64
+# Keys that one task numbers.
+_KEYS_PER_BUCKET = 100_000
 
 
 def bucket_bounds(df: DataFrame, order: str, buckets: int) -> list:
@@ -60,10 +62,11 @@ def dense_index(
     whatever the data size, which is broadcast back. The bucket of a row
     depends on its value alone, so the counts and the row numbers agree even
     when the input is computed twice in a different row order. The number of
-    buckets defaults to the session's shuffle partitions; a small fixed code
-    list needs only one.
+    buckets follows the number of keys unless ``partitions`` is given. A list
+    that fits one bucket needs no sample and no join, and a query that doesn't
+    use the key drops the numbering from its plan.
     """
-    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = partitions or -(-df.count() // _KEYS_PER_BUCKET)
     bounds = bucket_bounds(df, order, parts)
     if not bounds:
         # One bucket: a small list (or at most one distinct value) numbered in one task.

@@ -5,8 +5,8 @@ needs of the warehouse in the same run and returns a DataFrame.
 Parameters are those of the dashboard's standard views (for instance the
 ten countries with the highest mean beds for 2010-2013). A job's reference
 SQL for DuckDB, over views named after the raw tables, sits beside it as a
-constant ending in ``_SQL``. Jobs that must write a table write a new
-version below the session's shared folder (``spark.checkpoint.dir``).
+constant ending in ``_SQL``. Jobs that store a table replace it in the one
+warehouse below the session's shared folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from metrostar.plans import quality as Q
 from metrostar.plans.dimensions import CITY_DIMENSION_SCHEMA
 from metrostar.plans.facts import cells_sql, fact_schema, pivot_strict, warehouse_sql
 from metrostar.plans.topics import LABOUR, TOURISM
-from metrostar.plans.warehouse import Warehouse, build_warehouse as run_warehouse_build
-from metrostar.session import new_run_dir
+from metrostar.plans.warehouse import StoredWarehouse, Warehouse, build_warehouse as run_warehouse_build
+from metrostar.session import warehouse_dir
 from metrostar.sources.raw import RawTables, load_source_dir
 from metrostar.sources.store import TableStore
 
@@ -67,12 +67,18 @@ def _with_star(select: str) -> str:
 
 # -- warehouse builds ---------------------------------------------------------
 
+def _replace(spark: SparkSession, name: str, df: DataFrame, schema, by_year: bool = False) -> DataFrame:
+    """Replaces table ``name`` of the stored warehouse; returns what was written."""
+    write = TableStore(spark, warehouse_dir(spark)).begin()
+    write.write(name, df, partitioned=by_year)
+    write.commit()
+    return write.read(name, schema)
+
+
 def build_city_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Builds and stores the city dimension; returns the stored table."""
     wh = _open(spark, source_dir)
-    store = TableStore(spark, new_run_dir(spark, "city_dimension"))
-    store.replace({"city_dimension": wh.dimension})
-    return store.read("city_dimension", CITY_DIMENSION_SCHEMA)
+    return _replace(spark, "city_dimension", wh.dimension, CITY_DIMENSION_SCHEMA)
 
 
 BUILD_CITY_DIMENSION_SQL = warehouse_sql("SELECT * FROM city_dimension")
@@ -88,9 +94,7 @@ BUILD_INDICATOR_DIMENSION_SQL = warehouse_sql("SELECT * FROM indicator_dimension
 
 def _store_facts(spark: SparkSession, wh: Warehouse, topic, exact: bool = False) -> DataFrame:
     name = topic.table + ("_exact" if exact else "")
-    store = TableStore(spark, new_run_dir(spark, name))
-    store.replace({name: wh.facts(topic, exact=exact)}, partition_by_year=[name])
-    return store.read(name, fact_schema(topic, exact))
+    return _replace(spark, name, wh.facts(topic, exact=exact), fact_schema(topic, exact), by_year=True)
 
 
 def build_tourism_facts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -128,7 +132,7 @@ BUILD_LABOUR_FACTS_EXACT_SQL = warehouse_sql("SELECT * FROM labour_facts_exact",
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh of dimension and both fact tables; their row counts."""
     raw = load_source_dir(spark, source_dir)
-    return run_warehouse_build(spark, raw, new_run_dir(spark, "warehouse"))
+    return run_warehouse_build(spark, raw, warehouse_dir(spark))
 
 
 BUILD_WAREHOUSE_SQL = warehouse_sql(
@@ -138,6 +142,28 @@ BUILD_WAREHOUSE_SQL = warehouse_sql(
 )
 
 
+def stored_country_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refreshes the stored warehouse and ranks the ten countries with the
+    highest mean beds of 2010-2013 from its tables."""
+    build_warehouse(spark, source_dir)
+    stars = StoredWarehouse(spark, warehouse_dir(spark)).star(TOURISM)
+    return A.rank_countries(stars, 2010, 2013, "beds", "avg", 10)
+
+
+def stored_country_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refreshes the stored warehouse and follows each country's mean activity
+    rate of 2005-2018 in its tables."""
+    build_warehouse(spark, source_dir)
+    stars = StoredWarehouse(spark, warehouse_dir(spark)).star(LABOUR)
+    return A.trend_countries(stars, 2005, 2018, "activity_rate", "avg")
+
+
+STORED_COUNTRY_TREND_SQL = _with_star(
+    "SELECT avg(activity_rate) AS fact, country_name AS dimension, country_map_code, year FROM labour_star "
+    "WHERE year BETWEEN 2005 AND 2018 GROUP BY country_name, country_map_code, year ORDER BY year"
+)
+
+
 def top_countries_by_beds(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten countries with the highest mean beds for 2010-2013."""
     wh = _open(spark, source_dir)
@@ -493,9 +519,7 @@ def city_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both topics per city-year with names, stored by year."""
     wh = _open(spark, source_dir)
     profile = I.city_profile(wh.facts(TOURISM), wh.facts(LABOUR), wh.dimension)
-    store = TableStore(spark, new_run_dir(spark, "city_profile"))
-    store.replace({"city_profile": profile}, partition_by_year=["city_profile"])
-    return store.read("city_profile", CITY_PROFILE_SCHEMA)
+    return _replace(spark, "city_profile", profile, CITY_PROFILE_SCHEMA, by_year=True)
 
 
 CITY_PROFILE_SCHEMA = (
@@ -741,9 +765,7 @@ def rejected_matrix_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     rejected = Q.rejected_matrix_rows(
         wh.raw.tourism_matrix, wh.raw.labour_matrix, wh.dimension, wh.raw.indicator_catalog
     )
-    store = TableStore(spark, new_run_dir(spark, "quarantine"))
-    store.replace({"rejected_matrix_rows": rejected})
-    return Q.rejection_summary(store.read("rejected_matrix_rows", QUARANTINE_SCHEMA))
+    return Q.rejection_summary(_replace(spark, "rejected_matrix_rows", rejected, QUARANTINE_SCHEMA))
 
 
 QUARANTINE_SCHEMA = (

@@ -111,8 +111,12 @@ def rejection_summary(rejected: DataFrame) -> DataFrame:
 
 def duplicate_matrix_keys(tourism_matrix: DataFrame, labour_matrix: DataFrame) -> DataFrame:
     """Raw keys on two or more rows: ``copies`` rows in ``versions``
-    distinct contents (NULL cells equal)."""
+    distinct contents (NULL cells equal). Keys are counted from the key column
+    alone, and whole rows are compared for repeated keys only."""
     rows = tagged_matrices(tourism_matrix, labour_matrix)
+    repeated = rows.groupBy("topic", MATRIX_KEY).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1")
+    same_key = (rows["topic"] == repeated["topic"]) & rows[MATRIX_KEY].eqNullSafe(repeated[MATRIX_KEY])
+    rows = rows.join(repeated, same_key, "left_semi")
     distinct_rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (
         distinct_rows.groupBy("topic", F.col(MATRIX_KEY).alias("key"))
@@ -139,17 +143,26 @@ def register_profile(register: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
+def observed_per_row(rows: DataFrame) -> DataFrame:
+    """Topic, variable, region and number of observed cells of each matrix row
+    that has any, without a row for each cell."""
+    observed = reduce(lambda a, b: a + b, [is_observed(f"y{y}").cast("int") for y in MATRIX_YEARS])
+    return rows.select(
+        "topic", key_part(MATRIX_KEY, 0).alias("variable"), key_part(MATRIX_KEY, 1).alias("region"), observed.cast("bigint").alias("observed")
+    ).filter("observed > 0")
+
+
 def unmatched_places(
     tourism_matrix: DataFrame, labour_matrix: DataFrame, dimension: DataFrame, catalog: DataFrame
 ) -> DataFrame:
     """Places whose catalogued observations the city lookup loses, with
     the number lost (NULL places included)."""
-    obs = long_observations(tourism_matrix, labour_matrix)
     codes = catalog.select(F.col("indicator_code").alias("variable"))
     per_place = (
-        obs.join(codes, "variable", "left_semi")
+        observed_per_row(tagged_matrices(tourism_matrix, labour_matrix))
+        .join(codes, "variable", "left_semi")
         .groupBy("topic", "region")
-        .agg(F.count(F.lit(1)).alias("observations"))
+        .agg(F.sum("observed").alias("observations"))
     )
     cities = dimension.select(F.col("city_code"))
     return per_place.join(cities, F.col("region") == F.col("city_code"), "left_anti")
@@ -274,11 +287,7 @@ def approx_measure_quartiles(stars: DataFrame, lo: int, hi: int, measure: str, a
 
 def approx_distinct_places(tourism_matrix: DataFrame, labour_matrix: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct reporting places per indicator."""
-    def one(df: DataFrame, topic: str) -> DataFrame:
-        return observed_cells(df).select(F.lit(topic).alias("topic"), "variable", "region")
-
-    cells = one(tourism_matrix, "tourism").unionByName(one(labour_matrix, "labour"))
-    return cells.groupBy("topic", "variable").agg(
+    return observed_per_row(tagged_matrices(tourism_matrix, labour_matrix)).groupBy("topic", "variable").agg(
         F.approx_count_distinct("region", rsd).cast("double").alias("places_estimate")
     )
 

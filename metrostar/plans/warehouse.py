@@ -26,8 +26,8 @@ from metrostar.sources.store import TableStore
 class Warehouse:
     """Lazy plans of the star schema over one set of raw inputs.
 
-    Nothing runs until an action: each property is a DataFrame plan that
-    Catalyst optimises together with the query that uses it (a year filter
+    Facts are computed only by an action: each property is a DataFrame plan
+    (the dimension counts its cities first, to number them) that Catalyst optimises together with the query that uses it (a year filter
     of a query, for instance, prunes the matrix columns read).
 
     With ``materialize`` set, each fact table is computed once and written
@@ -87,6 +87,28 @@ class Warehouse:
         return build_star(self.matrix(t, country), self.dimension, self.indicators, t, years)
 
 
+class StoredWarehouse:
+    """The tables that a full refresh stored below ``root``. All are read as
+    of the commit that is the newest when the warehouse is opened, so its keys
+    and facts belong together."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.store = TableStore(spark, root)
+        self.commit = self.store.latest_commit()
+
+    @property
+    def dimension(self) -> DataFrame:
+        return self.store.read("city_dimension", CITY_DIMENSION_SCHEMA, self.commit)
+
+    def facts(self, topic: Topic | str) -> DataFrame:
+        t = topic if isinstance(topic, Topic) else topic_for(topic)
+        return self.store.read(t.table, fact_schema(t), self.commit)
+
+    def star(self, topic: Topic | str) -> DataFrame:
+        """The topic's facts with their cities and countries."""
+        return star(self.facts(topic), self.dimension)
+
+
 def materialized(df: DataFrame, label: str = "materialized") -> DataFrame:
     """``df`` written once as Parquet to a fresh folder below the session's
     shared folder and read back. This cuts the lineage like a reliable

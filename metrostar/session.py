@@ -45,6 +45,12 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def warehouse_dir(spark: SparkSession) -> str:
+    """The folder of the stored warehouse below the shared folder. Every job
+    that stores a table replaces it there."""
+    return f"{shared_dir(spark)}/metrostar/warehouse"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/metrostar/{job}/run-{uuid.uuid4().hex}"

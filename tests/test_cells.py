@@ -68,3 +68,10 @@ def test_key_and_code_parts(spark):
     assert [tuple(r) for r in got] == [("CR2010I", "XA001C1"), ("CR2010I", None), ("CR2010I", ""), ("a", "b")]
     lv = spark.createDataFrame([("XA001C1",), ("XA",), ("xa001k1",)], "c STRING").select(place_level("c")).collect()
     assert [r[0] for r in lv] == ["C", None, "k"]
+
+
+def test_exact_parse_refuses_a_trailing_line_break(spark):
+    from metrostar.functions.cells import cell_number
+
+    rows = spark.createDataFrame([("57.9\n",), ("57.9 e",)], "c STRING").select(cell_number("c").alias("v")).collect()
+    assert rows[0].v is None and float(rows[1].v) == 57.9

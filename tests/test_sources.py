@@ -88,3 +88,57 @@ def test_missing_input_fails_before_anything_is_written(spark, scratch):
     with pytest.raises(AnalysisException):
         build_warehouse(spark, load_source_dir(spark, f"{scratch}/no_such_folder"), f"{scratch}/wh")
     assert TableStore(spark, f"{scratch}/wh").latest_commit() is None
+
+
+def test_refresh_that_began_first_and_commits_last_is_visible(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    slow, fast = store.begin(), store.begin()
+    slow.write("f", _facts(spark, [(1, 1, 2010)]))
+    fast.write("f", _facts(spark, [(2, 2, 2010)]))
+    fast.commit()
+    assert [tuple(r) for r in store.read("f", FACTS).collect()] == [(2, 2, 2010)]
+    slow.commit()
+    assert [tuple(r) for r in store.read("f", FACTS).collect()] == [(1, 1, 2010)]
+    assert store.superseded_versions() == [fast.version]
+
+
+def test_overlapping_writers_keep_both_tables(spark, scratch, monkeypatch):
+    store = TableStore(spark, f"{scratch}/store")
+    one, other = store.begin(), TableStore(spark, f"{scratch}/store").begin()
+    one.write("f", _facts(spark, [(1, 1, 2010)]))
+    other.write("g", _facts(spark, [(2, 2, 2010)]))
+    latest = store.latest_commit
+    seen = []
+
+    def interrupted():
+        found = latest()
+        if not seen:
+            seen.append(found)
+            other.commit()  # between the other writer's look and its claim
+        return found
+
+    monkeypatch.setattr(store, "latest_commit", interrupted)
+    one.commit()
+    assert set(latest()["tables"]) == {"f", "g"}
+
+
+def test_quoted_name_with_quote_and_comma(spark, scratch):
+    path = f"{scratch}/register.csv"
+    names = [("XA001C1", 'The "Big" One, a', "XA"), ("XA002C1", " padded ", None)]
+    spark.createDataFrame(names, "a STRING, b STRING, c STRING").write.option("header", True).option("escape", '"').option(
+        "ignoreLeadingWhiteSpace", False
+    ).option("ignoreTrailingWhiteSpace", False).csv(path)
+    assert sorted(tuple(r) for r in read_code_list(spark, path, ["a", "b", "c"], fmt="csv").collect()) == names
+
+
+def test_stored_warehouse_answers_like_a_fresh_build(spark, scratch):
+    from metrostar.plans.warehouse import StoredWarehouse, build_warehouse
+
+    rows = lambda years: [(f"{code},XA001C1", {y: f"{y - 2000} " for y in years}) for code in TOURISM.measures]
+    build_warehouse(spark, raw_tables(spark, rows([2009, 2010, 2011])), f"{scratch}/wh")
+    build_warehouse(spark, raw_tables(spark, rows([2010, 2011])), f"{scratch}/wh")
+    fresh = Warehouse(raw_tables(spark, rows([2010, 2011]))).star(TOURISM)
+    stored = StoredWarehouse(spark, f"{scratch}/wh").star(TOURISM)
+    columns = ["city_name", "country_name", "year", *TOURISM.columns]
+    assert sorted(map(tuple, stored.select(*columns).collect())) == sorted(map(tuple, fresh.select(*columns).collect()))
+    assert {r["year"] for r in stored.collect()} == {2010, 2011}
