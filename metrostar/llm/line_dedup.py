@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrostar.llm.components import connected_components
-from metrostar.llm.shingle_join import TILE_ROWS, overlap_links, possible_links, range_counts, shared_keys, small_side
+from metrostar.llm.shingle_join import TILE_ROWS, overlap_links, parity_sketches, possible_links, shared_keys, small_side
 from metrostar.llm.tables import checkpointed
 from metrostar.llm.words import LOWER, blocks, mix, text_bytes
 
@@ -100,11 +100,10 @@ def _line_sets(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each line's number of shingles, in all and in each column range."""
+    """Each line's number of shingles and their sketch."""
     for names, lines in _distinct_lines(batches):
         shingles, first = _line_sets(lines)
-        rows = pa.array([row.tobytes() for row in range_counts(shingles, first)], pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(np.diff(first)), rows], ["name", "grams", "counts"])
+        yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(np.diff(first)), parity_sketches(shingles, first)], ["name", "grams", "sketch"])
 
 
 def _multiply(table: pa.Table) -> pa.Table:
@@ -120,11 +119,11 @@ def line_components(lines: DataFrame) -> DataFrame:
     """Components of near-duplicate lines, as (node, component), from (name,
     line). Lines without a near-duplicate are left out."""
     keys = lines.mapInArrow(_keyed, "key long, name long").repartition("key").sortWithinPartitions("key", "name")
-    shared = checkpointed(keys.mapInArrow(shared_keys, "key long, name long"))
+    shared = checkpointed(keys.mapInArrow(shared_keys, "key long, name long").distinct())
     likely = lines.join(small_side(checkpointed(shared.select("name").distinct())), "name").dropDuplicates(["name"])
-    counts = likely.mapInArrow(_described, "name long, grams long, counts binary")
-    # Of lines with a common band, those go that differ too much in some column ranges.
-    described = shared.join(counts, "name").repartition("key").sortWithinPartitions("key", "name")
+    sketches = likely.mapInArrow(_described, "name long, grams long, sketch binary")
+    # Of lines with a common band, those go whose sketches prove too many differences.
+    described = shared.join(sketches, "name").repartition("key").sortWithinPartitions("key", "name")
     families = connected_components(described.mapInArrow(possible_links(PART, WHOLE), "a long, b long"))
     families = checkpointed(families.join(families.groupBy("component").agg(F.count("*").alias("rows")), "component"))
     members = lines.join(small_side(families.withColumnRenamed("node", "name")), "name").dropDuplicates(["name"])

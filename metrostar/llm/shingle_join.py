@@ -6,8 +6,8 @@ can reach the bound that the sizes set:
 
 1. Documents with equal n-gram sets are one row of the matrix.
 2. Rows without an equal column block (see `column_blocks`) can't be similar.
-3. Of rows with one, those go that differ too much in the number of n-grams
-   in each of a few column ranges. What is still connected forms families.
+3. Of rows with one, those go whose sketches prove too many differences (see
+   `parity_sketches`). What is still connected forms families.
 4. Each family's rows are multiplied, in square tiles if there are many, and
    pairs whose overlap reaches the bound are linked.
 """
@@ -26,21 +26,57 @@ from metrostar.llm.components import connected_components, merged_labels
 from metrostar.llm.tables import checkpointed
 from metrostar.llm.words import NON_SPACE, blocks, find_words, mix, shingle_hashes
 
-#: Column ranges in which n-grams are counted for a first bound.
-RANGES = 64
 #: Rows of the matrix that one tile multiplies with as many others.
 TILE_ROWS = 1024
-#: Pairs of rows that are bounded at once.
-PAIRS = 1 << 18
+#: Pairs of rows, and 64-bit words of their sketches, that are compared at once.
+PAIRS, SKETCH_WORDS = 1 << 18, 1 << 21
 #: Tables up to this many rows of two numbers are broadcast.
 BROADCAST_ROWS = 1_000_000
 
 
-def range_counts(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """N-grams of each row in each column range, up to 255."""
-    rows = len(first) - 1
-    cells = np.repeat(np.arange(rows), np.diff(first)) * RANGES + (grams % np.uint64(RANGES)).astype(np.int64)
-    return np.minimum(np.bincount(cells, minlength=rows * RANGES), 255).astype(np.uint8).reshape(-1, RANGES)
+def parity_sketches(grams: np.ndarray, first: np.ndarray) -> pa.Array:
+    """For each row, whether the number of its n-grams is odd in each of some
+    column ranges, as bits. Two rows differ in at least as many n-grams as
+    their sketches differ in bits.
+
+    A row has as many ranges as n-grams, rounded up to 64 times a power of two,
+    so the bound is as sharp for long rows as for short ones."""
+    sizes = np.diff(first)
+    ranges = 64 << np.ceil(np.log2(np.maximum(sizes, 64) / 64)).astype(np.int64)
+    begin = np.concatenate(([0], np.cumsum(ranges)))
+    cells = np.repeat(begin[:-1], sizes) + (grams & np.repeat(ranges - 1, sizes).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits(np.bincount(cells, minlength=begin[-1]).astype(np.uint8) & 1, bitorder="little")
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer((begin // 8).astype(np.int32)), pa.py_buffer(odd)])
+
+
+class Sketches:
+    """Parity sketches of some rows, to compare in pairs."""
+
+    def __init__(self, sketches: list[bytes]):
+        self.words = np.frombuffer(b"".join(sketches), np.uint64)
+        self.widths = np.array([len(sketch) // 8 for sketch in sketches], np.int64)
+        self.starts = np.cumsum(self.widths) - self.widths
+
+    def _folded(self, rows: np.ndarray, width: int) -> np.ndarray:
+        """Sketches of the rows with only `width` words of ranges."""
+        folded = np.zeros((len(rows), width), np.uint64)
+        for skipped in range(0, int(self.widths[rows].max()), width):
+            wide = self.widths[rows] > skipped
+            folded[wide] ^= self.words[self.starts[rows[wide], None] + skipped + np.arange(width)]
+        return folded
+
+    def differences(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """For each pair of rows, a number of n-grams in which they differ at least."""
+        least = np.zeros(len(a), np.int64)
+        widths = np.minimum(self.widths[a], self.widths[b])
+        for width in np.unique(widths).tolist():
+            pairs = np.flatnonzero(widths == width)
+            step = max(1, SKETCH_WORDS // width)
+            for at in range(0, len(pairs), step):
+                own = pairs[at : at + step]
+                apart = self._folded(a[own], width) ^ self._folded(b[own], width)
+                least[own] = np.bitwise_count(apart).sum(axis=1, dtype=np.int64)
+        return least
 
 
 class GramSets:
@@ -102,21 +138,22 @@ def _block_keys(texts: DataFrame, size: int, columns: ColumnBlocks) -> DataFrame
     return texts.mapInArrow(keys, "key long, name long")
 
 
-def _range_counts(texts: DataFrame, size: int) -> DataFrame:
-    def counts(batches):
+def _sketches(texts: DataFrame, size: int) -> DataFrame:
+    def sketches(batches):
         for sets, new in _distinct_sets(batches, size):
-            rows = pa.array([row.tobytes() for row in range_counts(sets.grams, sets.first)[new]], pa.binary())
+            rows = parity_sketches(sets.grams, sets.first).take(pa.array(new))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(sets.names[new].view(np.int64)), pa.array(sets.sizes[new].astype(np.int64)), rows], ["name", "grams", "counts"]
+                [pa.array(sets.names[new].view(np.int64)), pa.array(sets.sizes[new].astype(np.int64)), rows], ["name", "grams", "sketch"]
             )
 
-    return texts.mapInArrow(counts, "name long, grams long, counts binary")
+    return texts.mapInArrow(sketches, "name long, grams long, sketch binary")
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Batches sorted by column key, cut so that a key's rows stay together
-    unless they are more than TILE_ROWS times 16."""
-    rest = None
+    unless they are more than TILE_ROWS times 16, and which rows have a key
+    that was cut."""
+    rest = cut = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         table = pa.concat_tables([rest, table]) if rest is not None else table
@@ -124,23 +161,30 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         last = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
         if not last and len(keys) > 16 * TILE_ROWS:
             last = len(keys) - 1  # the row left over ties both parts together
-            yield table
+            cut = keys[-1]
+            yield table, np.ones(len(keys), bool)
         elif last:
-            yield table.slice(0, last)
+            yield table.slice(0, last), np.isin(keys[:last], [] if cut is None else [cut])
         rest = table.slice(last)
     if rest is not None and rest.num_rows:
-        yield rest
+        yield rest, np.isin(rest["key"].to_numpy(), [] if cut is None else [cut])
 
 
 def shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by key and name, each name once for keys of several names."""
-    for table in _runs(batches):
+    """Of rows sorted by key and name, each name once for keys of several names.
+
+    A key is replaced by a hash of its names. So the many keys that the same
+    rows share become equal, and all but one can be dropped."""
+    for table, cut in _runs(batches):
         key, name = table["key"].to_numpy(), table["name"].to_numpy()
         fresh = np.ones(len(key), bool)
         fresh[1:] = (key[1:] != key[:-1]) | (name[1:] != name[:-1])
-        key, name = key[fresh], name[fresh]
-        same = key[1:] == key[:-1]
-        shared = np.append(same, False) | np.insert(same, 0, False)
+        key, name, cut = key[fresh], name[fresh], cut[fresh]
+        opens = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+        members = np.diff(np.append(opens, len(key)))
+        together = mix(np.add.reduceat(mix(name.view(np.uint64)), opens)).view(np.int64)
+        key = np.where(cut, key, np.repeat(together, members))
+        shared = cut | np.repeat(members > 1, members)
         yield pa.RecordBatch.from_arrays([pa.array(key[shared]), pa.array(name[shared])], ["key", "name"])
 
 
@@ -150,14 +194,14 @@ def possible_links(part: int, whole: int):
     with more than TILE_ROWS are taken for connected; their product decides."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _runs(batches):
+        for table, cut in _runs(batches):
             key, name, grams = (table[c].to_numpy() for c in ("key", "name", "grams"))
-            counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint8).reshape(-1, RANGES)
+            sketches = Sketches(table["sketch"].to_pylist())
             opens = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
             members = np.diff(np.append(opens, len(key)))
             begin = np.repeat(opens, members)
             earlier = np.arange(len(key)) - begin
-            large = np.repeat(members, members) > TILE_ROWS
+            large = cut | (np.repeat(members, members) > TILE_ROWS)
             left, right = [begin[large]], [np.flatnonzero(large)]
             rows = np.flatnonzero(~large & (earlier > 0))
             ends = np.cumsum(earlier[rows])
@@ -171,8 +215,7 @@ def possible_links(part: int, whole: int):
                 most = (whole - part) * (grams[a] + grams[b])
                 near = np.abs(grams[a] - grams[b]) * (whole + part) <= most
                 a, b, most = a[near], b[near], most[near]
-                apart = np.abs(counts[a].astype(np.int16) - counts[b]).sum(axis=1, dtype=np.int64)
-                near = apart * (whole + part) <= most
+                near = sketches.differences(a, b) * (whole + part) <= most
                 left.append(a[near])
                 right.append(b[near])
                 at = stop
@@ -253,9 +296,8 @@ def similar_sets(texts: DataFrame, size: int, part: int, whole: int) -> DataFram
     is at least part / whole; sets without a link are left out."""
     texts = texts.select("text")
     keys = _block_keys(texts, size, ColumnBlocks(part, whole)).repartition("key").sortWithinPartitions("key", "name")
-    shared = checkpointed(keys.mapInArrow(shared_keys, "key long, name long"))
-    counts = _range_counts(texts, size).dropDuplicates(["name"])
-    described = shared.join(counts, "name").repartition("key").sortWithinPartitions("key", "name")
+    shared = checkpointed(keys.mapInArrow(shared_keys, "key long, name long").distinct())
+    described = shared.join(_sketches(texts, size).dropDuplicates(["name"]), "name").repartition("key").sortWithinPartitions("key", "name")
     families = connected_components(described.mapInArrow(possible_links(part, whole), "a long, b long"))
 
     families = checkpointed(families.join(families.groupBy("component").agg(F.count("*").alias("rows")), "component"))

@@ -7,7 +7,7 @@ import pytest
 from metrostar.llm import shingle_join
 from metrostar.llm.column_blocks import ColumnBlocks
 from metrostar.llm.components import connected_components, merged_labels
-from metrostar.llm.shingle_join import GramSets, similarity_classes
+from metrostar.llm.shingle_join import GramSets, Sketches, parity_sketches, possible_links, shared_keys, similarity_classes
 
 
 def _shingles(text: str | None, size: int) -> frozenset:
@@ -74,6 +74,34 @@ def test_similar_rows_share_a_block_key():
             assert set(keys[owner == 0].tolist()) & set(keys[owner == 1].tolist())
 
 
+def test_sketches_never_overstate_differences():
+    draw = np.random.default_rng(5)
+    grams = draw.integers(0, 2**63, 3000).astype(np.uint64)
+    rows = [grams[:n] for n in (0, 1, 64, 65, 130, 1000, 1030, 2500)] + [grams[500:1500], grams[2000:3000]]
+    first = np.concatenate(([0], np.cumsum([len(row) for row in rows])))
+    sketches = Sketches(parity_sketches(np.concatenate(rows), first).to_pylist())
+    a, b = np.divmod(np.arange(len(rows) ** 2), len(rows))
+    found = sketches.differences(a, b)
+    assert all(0 <= d <= len(np.setxor1d(rows[i], rows[j])) for i, j, d in zip(a, b, found))
+    # Unrelated rows of 1000 must differ in more than a ninth of both to be told apart at 0.8.
+    assert found[(a == 5) & (b == 9)][0] > 222
+
+
+def test_rows_of_a_very_common_key_stay_connected(monkeypatch):
+    monkeypatch.setattr(shingle_join, "TILE_ROWS", 4)
+    names = np.arange(1, 151)
+    keys = np.concatenate((np.full(140, 7), np.full(10, 9)))
+    batches = [pa.record_batch({"key": keys[at : at + 20], "name": names[at : at + 20]}) for at in range(0, 150, 20)]
+    shared = pa.Table.from_batches(shared_keys(iter(batches))).group_by(["key", "name"]).aggregate([]).sort_by([("key", "ascending"), ("name", "ascending")])
+    # Rows without a common n-gram: only the size of their key ties them.
+    size = shared.num_rows
+    sketches = parity_sketches(np.arange(size * 64).astype(np.uint64) ** np.uint64(3), np.arange(size + 1) * 64)
+    described = shared.append_column("grams", pa.array(np.full(size, 64))).append_column("sketch", sketches)
+    edges = pa.Table.from_batches(possible_links(4, 5)(iter(described.to_batches(max_chunksize=20))))
+    labels = merged_labels(151, edges["a"].to_numpy(), edges["b"].to_numpy())
+    assert set(labels[1:141].tolist()) == {1} and set(labels[141:].tolist()) == {141}
+
+
 def test_sets_of_odd_texts():
     sets = GramSets(pa.array([None, "", "A b", "a  b", "b a"], pa.string()), 3)
     assert sets.sizes.tolist() == [0, 0, 1, 1, 1]
