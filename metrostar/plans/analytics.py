@@ -169,18 +169,21 @@ def map_values(
 
 # -- trends -------------------------------------------------------------------
 
+def _yearly(rows: DataFrame, member: str, measure: str, op: str, *attributes: str) -> DataFrame:
+    """Yearly value of every member, in no order."""
+    agg = rows.groupBy(F.col(member).alias("dimension"), *attributes, "year").agg(_fact(op, measure))
+    return agg.select("fact", "dimension", *attributes, "year")
+
+
+def _countries_yearly(stars: DataFrame, lo: int, hi: int, measure: str, op: str) -> DataFrame:
+    _check(stars, measure)
+    return _yearly(in_years(stars, lo, hi), "country_name", measure, op, "country_map_code")
+
+
 def trend_countries(stars: DataFrame, lo: int, hi: int, measure: str, op: str = "avg") -> DataFrame:
     """Yearly value of every country, by ascending year; missing years are
     absent. Columns ``fact, dimension, country_map_code, year``."""
-    _check(stars, measure)
-    agg = (
-        in_years(stars, lo, hi)
-        .groupBy(F.col("country_name").alias("dimension"), "country_map_code", "year")
-        .agg(_fact(op, measure))
-    )
-    return agg.select("fact", "dimension", "country_map_code", "year").orderBy(
-        "year", "dimension", "country_map_code"
-    )
+    return _countries_yearly(stars, lo, hi, measure, op).orderBy("year", "dimension", "country_map_code")
 
 
 def having_coverage(facts: DataFrame, lo: int, hi: int) -> DataFrame:
@@ -213,6 +216,12 @@ def pick_top_cities(stars: DataFrame, country: str, lo: int, hi: int, measure: s
     return top_k(eligible, n, ["index_city"], by="_mean").select("index_city")
 
 
+def _top_cities_yearly(stars: DataFrame, country: str, lo: int, hi: int, measure: str, op: str, n: int) -> DataFrame:
+    _check(stars, measure)
+    picked = F.broadcast(pick_top_cities(stars, country, lo, hi, measure, n))
+    return _yearly(in_years(stars, lo, hi).join(picked, "index_city", "left_semi"), "city_name", measure, op)
+
+
 def trend_top_cities(
     stars: DataFrame, country: str, lo: int, hi: int, measure: str, op: str = "avg", n: int = 10
 ) -> DataFrame:
@@ -220,21 +229,21 @@ def trend_top_cities(
     :func:`pick_top_cities`); a picked city without rows in range still
     takes a place. The picked set holds at most ``n`` keys, so it is
     broadcast to a semi-join. Columns ``fact, dimension, year``."""
+    return _top_cities_yearly(stars, country, lo, hi, measure, op, n).orderBy("year", "dimension")
+
+
+def _selected_cities_yearly(
+    stars: DataFrame, cities: Sequence[str] | DataFrame, lo: int, hi: int, measure: str, op: str
+) -> DataFrame:
     _check(stars, measure)
-    picked = F.broadcast(pick_top_cities(stars, country, lo, hi, measure, n))
-    rows = in_years(stars, lo, hi).join(picked, "index_city", "left_semi")
-    agg = rows.groupBy(F.col("city_name").alias("dimension"), "year").agg(_fact(op, measure))
-    return agg.select("fact", "dimension", "year").orderBy("year", "dimension")
+    return _yearly(in_years(of_cities(stars, cities), lo, hi), "city_name", measure, op)
 
 
 def trend_selected_cities(
     stars: DataFrame, cities: Sequence[str] | DataFrame, lo: int, hi: int, measure: str, op: str = "avg"
 ) -> DataFrame:
     """Yearly values of the chosen city names; no limit or coverage test."""
-    _check(stars, measure)
-    rows = in_years(of_cities(stars, cities), lo, hi)
-    agg = rows.groupBy(F.col("city_name").alias("dimension"), "year").agg(_fact(op, measure))
-    return agg.select("fact", "dimension", "year").orderBy("year", "dimension")
+    return _selected_cities_yearly(stars, cities, lo, hi, measure, op).orderBy("year", "dimension")
 
 
 def trend_series(
@@ -251,11 +260,11 @@ def trend_series(
     countries without a country, the country's top cities with one, the
     chosen cities with both."""
     if country in NO_COUNTRY:
-        rows = trend_countries(stars, lo, hi, measure, op)
+        rows = _countries_yearly(stars, lo, hi, measure, op)
     elif cities is None or (not isinstance(cities, DataFrame) and len(cities) == 0):
-        rows = trend_top_cities(stars, country, lo, hi, measure, op, n)
+        rows = _top_cities_yearly(stars, country, lo, hi, measure, op, n)
     else:
-        rows = trend_selected_cities(stars, cities, lo, hi, measure, op)
+        rows = _selected_cities_yearly(stars, cities, lo, hi, measure, op)
     return collect_series(rows.select("dimension", "year", F.col("fact").cast("double").alias("fact")))
 
 

@@ -130,6 +130,16 @@ def pivoted_facts(
     )
 
 
+def count_fact_rows(wide: DataFrame, dimension: DataFrame, indicators: DataFrame, topic: Topic) -> DataFrame:
+    """How many rows :func:`build_facts` gives each city and year, as
+    (index_city, year, rows), without making them: the product of the numbers
+    of observations of the topic's indicators."""
+    obs = catalogued(digit_observations(wide, topic), indicators, topic)
+    counts = [F.count_if(F.col("variable") == code) for code in topic.measures]
+    per_place = obs.groupBy("region", "year").agg(reduce(lambda a, b: a * b, counts).alias("rows")).filter("rows > 0")
+    return locate_cities(per_place, dimension).groupBy("index_city", "year").agg(F.sum("rows").alias("rows"))
+
+
 def restrict_to_country(wide: DataFrame, countries: DataFrame, country: str) -> DataFrame:
     """Matrix rows whose place code starts with a code of the listed
     countries named ``country`` (several codes may share a name).

@@ -911,7 +911,7 @@ FACT_YEAR_PROFILE_SQL = warehouse_sql(
 def repeated_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """City-years holding more than one fact row, per topic."""
     wh = _open(spark, source_dir)
-    return Q.repeated_fact_keys(wh.facts(TOURISM), wh.facts(LABOUR))
+    return Q.repeated_fact_keys(wh.fact_row_counts(TOURISM), wh.fact_row_counts(LABOUR))
 
 
 REPEATED_FACT_KEYS_SQL = warehouse_sql(

@@ -261,17 +261,13 @@ def fact_year_profile(tourism: DataFrame, labour: DataFrame) -> DataFrame:
     return one(tourism, TOURISM).unionByName(one(labour, LABOUR))
 
 
-def repeated_fact_keys(tourism: DataFrame, labour: DataFrame) -> DataFrame:
-    """City-years with two or more fact rows, per topic."""
-    def one(facts: DataFrame, topic: str) -> DataFrame:
-        return (
-            facts.groupBy("index_city", "year")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .filter(F.col("rows") >= 2)
-            .select(F.lit(topic).alias("topic"), "index_city", "year", "rows")
-        )
+def repeated_fact_keys(tourism_counts: DataFrame, labour_counts: DataFrame) -> DataFrame:
+    """City-years with two or more fact rows, per topic, from each topic's
+    ``index_city, year, rows``."""
+    def one(counts: DataFrame, topic: str) -> DataFrame:
+        return counts.filter(F.col("rows") >= 2).select(F.lit(topic).alias("topic"), "index_city", "year", "rows")
 
-    return one(tourism, "tourism").unionByName(one(labour, "labour"))
+    return one(tourism_counts, "tourism").unionByName(one(labour_counts, "labour"))
 
 
 def approx_measure_quartiles(stars: DataFrame, lo: int, hi: int, measure: str, accuracy: int = 10000) -> DataFrame:

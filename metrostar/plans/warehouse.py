@@ -16,7 +16,7 @@ from metrostar.plans.dimensions import (
     build_indicator_dimension,
     upsert_city_dimension,
 )
-from metrostar.plans.facts import build_facts, build_star, fact_schema, restrict_to_country
+from metrostar.plans.facts import build_facts, build_star, count_fact_rows, fact_schema, restrict_to_country
 from metrostar.plans.topics import LABOUR, TOURISM, Topic, topic_for
 from metrostar.session import new_run_dir
 from metrostar.sources.raw import RawTables
@@ -27,8 +27,9 @@ class Warehouse:
     """Lazy plans of the star schema over one set of raw inputs.
 
     Facts are computed only by an action: each property is a DataFrame plan
-    (the dimension counts its cities first, to number them) that Catalyst optimises together with the query that uses it (a year filter
-    of a query, for instance, prunes the matrix columns read).
+    (the dimension counts its cities first, to number them) that Catalyst
+    optimises together with the query that uses it (a year filter of a query,
+    for instance, prunes the matrix columns read).
 
     With ``materialize`` set, each fact table is computed once and written
     to the session's shared folder, for queries that read the facts in
@@ -75,6 +76,10 @@ class Warehouse:
             self._stored[key] = materialized(facts, f"facts_{t.name}")
         return self._stored[key]
 
+    def fact_row_counts(self, topic: Topic) -> DataFrame:
+        """Fact rows of each city and year, counted without building them."""
+        return count_fact_rows(self.matrix(topic), self.dimension, self.indicators, topic)
+
     def star(
         self, topic: Topic | str, years: Sequence[int] | None = None, country: str | None = None
     ) -> DataFrame:

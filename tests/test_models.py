@@ -22,7 +22,19 @@ def test_forecast_against_least_squares(spark):
     assert rows[2].forecast == 5.0
 
 
-def test_forecast_beats_last_value_on_held_out_year(spark):
+def test_forecast_beats_last_value_where_cities_follow_a_trend(spark):
+    noise = [3, -2, 1, -3, 2, 0]
+    rows = [(c, 2010 + i, 1000 + c * 20 * i + noise[(i + c) % 6]) for c in range(1, 9) for i in range(7)]
+    known = spark.createDataFrame([r for r in rows if r[1] < 2016], "index_city INT, year INT, beds INT")
+    actual = {c: v for c, year, v in rows if year == 2016}
+    got = forecast_city_measure(known, "beds").collect()
+    assert len(got) == 8
+    model = sum(abs(r.forecast - actual[r.index_city]) for r in got)
+    naive = sum(abs(r.last_value - actual[r.index_city]) for r in got)
+    assert model < naive / 5
+
+
+def test_forecast_stays_near_last_value_on_held_out_year(spark):
     wh = Warehouse(load_source_dir(spark, data_dir("sf0.01")))
     facts = wh.facts(TOURISM)
     last = facts.groupBy("index_city").agg(F.max("year").alias("_last"))
@@ -39,13 +51,29 @@ def test_forecast_beats_last_value_on_held_out_year(spark):
     assert err.model is not None and err.model <= err.naive * 1.5
 
 
-def test_clusters_assign_nearest_centre(spark):
+def test_clusters_cover_each_city_once(spark):
     wh = Warehouse(load_source_dir(spark, data_dir("sf0.01")))
-    out = cluster_cities_by_labour(wh.facts(LABOUR), wh.dimension, 2010, 2018, k=3).collect()
+    out = cluster_cities_by_labour(wh.facts(LABOUR), wh.dimension, 2010, 2018, k=3)
+    assert "labour_matrix" not in out._jdf.queryExecution().executedPlan().toString()
+    out = out.collect()
     assert out and {r.cluster for r in out} <= {0, 1, 2}
     assert len({r.index_city for r in out}) == len(out)
 
 
+def test_clusters_assign_nearest_centre(spark):
+    profiles = {c: [base + (c * k) % 5 for k in range(1, 10)] for c, base in enumerate([10, 10, 10, 40, 40, 40, 40, 90, 90])}
+    facts = spark.createDataFrame([(c, 2010, *p) for c, p in profiles.items()], "index_city INT, year INT, " + ", ".join(f"{c} INT" for c in LABOUR.columns))
+    names = spark.createDataFrame([(c, f"City {c}", "Xland") for c in profiles], "index_city INT, city_name STRING, country_name STRING")
+    got = {r.index_city: r for r in cluster_cities_by_labour(facts, names, 2010, 2018, k=3).collect()}
+    cluster = np.array([got[c].cluster for c in profiles])
+    values = np.array(list(profiles.values()), float)
+    scaled = (values - values.mean(axis=0)) / values.std(axis=0, ddof=1)
+    centres = np.array([scaled[cluster == k].mean(axis=0) for k in range(3)])
+    apart = np.linalg.norm(scaled[:, None] - centres, axis=2)
+    assert (apart.argmin(axis=1) == cluster).all()
+    assert [got[c].distance for c in profiles] == pytest.approx(apart.min(axis=1))
+
+
 def test_approx_quantiles_within_rank_tolerance(spark):
     wh = Warehouse(load_source_dir(spark, data_dir("sf0.01")))
     facts = wh.facts(LABOUR)

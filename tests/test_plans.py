@@ -1,7 +1,7 @@
 """Plan shape checks: one matrix scan per fact build, no Cartesian product,
 no Python UDF, pruned columns and year partition filters."""
 
-from metrostar.plans.analytics import in_years
+from metrostar.plans.analytics import in_years, trend_series
 from metrostar.plans.facts import fact_schema
 from metrostar.plans.topics import LABOUR, TOURISM
 from metrostar.plans.warehouse import Warehouse
@@ -50,3 +50,14 @@ def test_country_restriction_keeps_the_country_rows(spark):
         a = sorted((tuple(r) for r in restricted.collect()), key=repr)
         b = sorted((tuple(r) for r in full.collect()), key=repr)
         assert a == b and a, name
+
+
+def test_series_are_not_sorted_before_they_are_folded(spark):
+    wh = Warehouse(load_source_dir(spark, data_dir("sf0.001")))
+    assert "rangepartitioning" not in plan_of(trend_series(wh.star(TOURISM), 2010, 2013, "beds"))
+
+
+def test_fact_rows_are_counted_without_lists_of_values(spark):
+    wh = Warehouse(load_source_dir(spark, data_dir("sf0.001")))
+    plan = plan_of(wh.fact_row_counts(LABOUR))
+    assert "collect_list" not in plan and "Generate explode(sequence" not in plan
