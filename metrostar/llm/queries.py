@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrostar.llm import language_id, license_alignment, line_dedup, mixing, page_wrappers, phrase_index, sharding, shingle_join, toxicity
+from metrostar.llm import (
+    importance,
+    language_id,
+    license_alignment,
+    line_dedup,
+    mixing,
+    page_wrappers,
+    phrase_index,
+    prefix_bpe,
+    sharding,
+    shingle_join,
+    source_audit,
+    toxicity,
+)
 from metrostar.llm.tables import checkpointed, with_small_batches
 
 
@@ -110,3 +125,30 @@ def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every line of every document, with whether it is the one to keep among
     its near-duplicates."""
     return line_dedup.mark_repeated_lines(_table(spark, source_dir, "documents")).select("doc_id", "line_no", "component", "kept")
+
+
+def benchmark_like_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The tenth of the documents drawn for their likeness to the benchmark texts,
+    ranked, beside the weight and score of every document."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return importance.draw_like_target(docs, _table(spark, source_dir, "benchmark"), percent=10)
+
+
+def token_digests(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Number and digest of every document's token ids, and a digest of the text
+    that they decode to. `tokenizer` is the tokenizer's file; by default
+    word_bpe_49k.json in the folder that TOKENIZER_DIR names."""
+    encode, decode = prefix_bpe.token_columns(tokenizer or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    docs = _table(spark, source_dir, "documents").select("doc_id", encode("text").alias("ids"))
+    return docs.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each source's words lie from those of the other sources of its
+    language, and the 200 terms that set it apart most."""
+    return source_audit.audit_sources(_table(spark, source_dir, "documents"))
