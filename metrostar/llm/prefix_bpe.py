@@ -16,10 +16,11 @@ from __future__ import annotations
 import json
 import math
 import re
+from array import array
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
-from string import ascii_letters
+from string import ascii_letters, punctuation
 
 import ahocorasick
 import numpy as np
@@ -32,9 +33,12 @@ from metrostar.llm.words import blocks
 
 #: Stands for the word-end mark; no byte is written as this character.
 _END = "￿"
-#: Distinct strings whose ids a task remembers, and the longest of them.
-STRINGS_KEPT = 200_000
+#: Distinct words and pieces whose ids a task remembers, and the longest of them.
+WORDS_KEPT = 400_000
+PIECES_KEPT = 200_000
 LONGEST_KEPT = 64
+#: Token pairs of which a task remembers whether they can follow each other.
+PAIRS_KEPT = 200_000
 
 
 class PrefixBpe:
@@ -56,6 +60,8 @@ class PrefixBpe:
         letters = ascii_letters + ascii_letters[::-1]
         #: Whether the file's rules keep ASCII letters together and only lower them.
         self._letters_stay = [word for word, _ in self._words_of(letters)] == [letters.lower()]
+        #: ASCII marks that these rules split off behind a letter as a word of their own.
+        self._marks = {m for m in punctuation if self._letters_stay and [word for word, _ in self._words_of("a" + m)] == ["a", m]}
         self._added = {t["content"]: t["id"] for t in described["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if self._added else None
@@ -75,20 +81,23 @@ class PrefixBpe:
                 raise ValueError(f"merge {order} makes a token twice or before its parts")
             self._merges[pair] = order
             self._parts[token] = (*pair, order)
+        self._edges = lru_cache(maxsize=None)(self._edge)
+        # Tokens whose own text is encoded otherwise never occur.
+        unfit: set[int] = set()
+        for token, (left, right, order) in self._parts.items():
+            if left in unfit or right in unfit or not self._no_merge_before(left, right, order):
+                unfit.add(token)
         self._automaton = ahocorasick.Automaton()
         for text, token in vocabulary.items():
+            if token in unfit:
+                continue
             written = text.removesuffix(suffix) + _END if suffix and text.endswith(suffix) and text != suffix else text
             self._automaton.add_word(written, (len(written), token))
         self._automaton.make_automaton()
-        self._edges = lru_cache(maxsize=None)(self._edge)
-        #: Tokens whose own text is encoded otherwise, so that they never occur.
-        self._unfit: set[int] = set()
-        for token, (left, right, order) in self._parts.items():
-            if left in self._unfit or right in self._unfit or not self._no_merge_before(left, right, order):
-                self._unfit.add(token)
-        self._follows = lru_cache(maxsize=1 << 18)(self._no_merge_before)
-        self._kept_word = lru_cache(maxsize=STRINGS_KEPT)(self.encode_word)
-        self._kept_piece = lru_cache(maxsize=STRINGS_KEPT)(self._encode_piece)
+        #: Whether a token can follow another, by (the other << 32) + the token.
+        self._follows: dict[int, bool] = {}
+        self._words: dict[str, bytes] = {}
+        self._kept_piece = lru_cache(maxsize=PIECES_KEPT)(self._encode_piece)
 
     def _symbols(self, token: int, suffix: str) -> str:
         text = self.strings[token]
@@ -115,44 +124,65 @@ class PrefixBpe:
                     return False
         return True
 
-    def encode_word(self, word: str) -> list[int]:
-        """Ids of one word, given as the characters that stand for its bytes."""
-        written, follows, unfit = word + self._end, self._follows, self._unfit
+    def _can_follow(self, other: int, token: int, pair: int) -> bool:
+        if len(self._follows) >= PAIRS_KEPT:
+            self._follows.clear()
+        self._follows[pair] = self._no_merge_before(other, token)
+        return self._follows[pair]
+
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of one word, given as the characters that stand for its bytes. Ids
+        are kept as bytes, since many words are remembered."""
+        written, follows = word + self._end, self._follows
         last, begin = [-1] * len(written), [0] * len(written)
         for at, (length, token) in self._automaton.iter(written):
+            if last[at] >= 0:
+                continue
             before = at - length
-            if last[at] < 0 and token not in unfit and (before < 0 or (last[before] >= 0 and follows(last[before], token))):
-                last[at], begin[at] = token, before
+            if before >= 0:
+                other = last[before]
+                pair = (other << 32) + token
+                if other < 0 or not (follows[pair] if pair in follows else self._can_follow(other, token, pair)):
+                    continue
+            last[at], begin[at] = token, before
         ids, at = [], len(written) - 1
         while at >= 0:
             ids.append(last[at])
             at = begin[at]
-        return ids[::-1]
+        return array("i", ids[::-1]).tobytes()
 
     def _words_of(self, text: str) -> list[tuple[str, tuple[int, int]]]:
         normal = self._reader.normalizer.normalize_str(text) if self._reader.normalizer else text
         return self._reader.pre_tokenizer.pre_tokenize_str(normal)
 
-    def _encode_piece(self, piece: str) -> list[int]:
+    def _encode_piece(self, piece: str) -> bytes:
         if self._letters_stay and piece.isascii() and piece.isalpha():
             return self._ids_of_word(piece.lower())
-        ids: list[int] = []
+        if piece[-1:] in self._marks and piece[:-1].isascii() and piece[:-1].isalpha():
+            return self._ids_of_word(piece[:-1].lower()) + self._ids_of_word(piece[-1])
+        ids = []
         for part in self._added_pattern.split(piece) if self._added_pattern else [piece]:
             if part in self._added:
-                ids.append(self._added[part])
+                ids.append(array("i", [self._added[part]]).tobytes())
             elif part:
-                for word, _ in self._words_of(part):
-                    ids.extend(self._ids_of_word(word))
+                ids.extend(self._ids_of_word(word) for word, _ in self._words_of(part))
+        return b"".join(ids)
+
+    def _ids_of_word(self, word: str) -> bytes:
+        ids = self._words.get(word)
+        if ids is None:
+            ids = self._encode_word(word)
+            if len(self._words) >= WORDS_KEPT:
+                self._words.clear()
+            if len(word) <= LONGEST_KEPT:
+                self._words[word] = ids
         return ids
 
-    def _ids_of_word(self, word: str) -> list[int]:
-        return self._kept_word(word) if len(word) <= LONGEST_KEPT else self.encode_word(word)
-
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text."""
         short, long = self._kept_piece, self._encode_piece
         pieces = text.replace("\n", " ").split(" ")
-        return list(chain.from_iterable(short(piece) if len(piece) <= LONGEST_KEPT else long(piece) for piece in pieces))
+        return np.frombuffer(b"".join([short(piece) if len(piece) <= LONGEST_KEPT else long(piece) for piece in pieces]), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens' own texts, joined by one space."""
@@ -176,7 +206,7 @@ def token_columns(path: str | Path):
         coder, ends, parts = _loaded(definition), [0], []
         for block in blocks(texts):
             for text in block.to_pylist():
-                parts.append(np.array(coder.encode(text or ""), np.int32))
+                parts.append(coder.encode(text or ""))
                 ends.append(ends[-1] + len(parts[-1]))
         values = np.concatenate(parts) if parts else np.zeros(0, np.int32)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))

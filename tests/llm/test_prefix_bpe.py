@@ -20,7 +20,7 @@ def coder():
 def check(coder, text):
     library = Tokenizer.from_file(PATH)
     ids = library.encode(text, add_special_tokens=False).ids
-    assert coder.encode(text) == ids, text[:80]
+    assert coder.encode(text).tolist() == ids, text[:80]
     assert coder.decode(np.array(ids, int)) == library.decode(ids, skip_special_tokens=False)
 
 
@@ -51,7 +51,7 @@ def test_a_word_whose_runs_overlap():
     definition = json.dumps(described | {"model": model, "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}})
     coder, library = PrefixBpe(definition), Tokenizer.from_str(definition)
     for word in ("aaa", "abc", "aaaabc", "abab", "aabbcc", "cba"):
-        assert coder.encode(word) == library.encode(word).ids
+        assert coder.encode(word).tolist() == library.encode(word).ids
 
 
 def test_settings_that_change_ids_are_refused():
