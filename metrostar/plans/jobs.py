@@ -18,11 +18,13 @@ from metrostar.operators.reshape import MATRIX_YEARS, check_years, split_matrix_
 from metrostar.plans import analytics as A
 from metrostar.plans import insights as I
 from metrostar.plans import models as M
+from metrostar.plans import observations as O
 from metrostar.plans import quality as Q
+from metrostar.plans.charts import DASHBOARD_CHARTS_SCHEMA, dashboard_charts
 from metrostar.plans.dimensions import CITY_DIMENSION_SCHEMA
 from metrostar.plans.facts import cells_sql, fact_schema, pivot_strict, warehouse_sql
-from metrostar.plans.topics import LABOUR, TOURISM
-from metrostar.plans.warehouse import StoredWarehouse, Warehouse, build_warehouse as run_warehouse_build
+from metrostar.plans.topics import LABOUR, TOURISM, Topic
+from metrostar.plans.warehouse import StoredWarehouse, Warehouse, build_warehouse as run_warehouse_build, refresh_tables
 from metrostar.session import warehouse_dir
 from metrostar.sources.raw import RawTables, load_source_dir
 from metrostar.sources.store import TableStore
@@ -67,18 +69,23 @@ def _with_star(select: str) -> str:
 
 # -- warehouse builds ---------------------------------------------------------
 
+def _store(spark: SparkSession) -> TableStore:
+    return TableStore(spark, warehouse_dir(spark))
+
+
 def _replace(spark: SparkSession, name: str, df: DataFrame, schema, by_year: bool = False) -> DataFrame:
     """Replaces table ``name`` of the stored warehouse; returns what was written."""
-    write = TableStore(spark, warehouse_dir(spark)).begin()
+    write = _store(spark).begin()
     write.write(name, df, partitioned=by_year)
     write.commit()
     return write.read(name, schema)
 
 
 def build_city_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Builds and stores the city dimension; returns the stored table."""
-    wh = _open(spark, source_dir)
-    return _replace(spark, "city_dimension", wh.dimension, CITY_DIMENSION_SCHEMA)
+    """Builds and stores the city dimension; returns the stored table. Facts
+    stored earlier are keyed anew where the register changed."""
+    write = refresh_tables(_store(spark), load_source_dir(spark, source_dir))
+    return write.read("city_dimension", CITY_DIMENSION_SCHEMA)
 
 
 BUILD_CITY_DIMENSION_SQL = warehouse_sql("SELECT * FROM city_dimension")
@@ -92,14 +99,15 @@ def build_indicator_dimension(spark: SparkSession, source_dir: str) -> DataFrame
 BUILD_INDICATOR_DIMENSION_SQL = warehouse_sql("SELECT * FROM indicator_dimension")
 
 
-def _store_facts(spark: SparkSession, wh: Warehouse, topic, exact: bool = False) -> DataFrame:
-    name = topic.table + ("_exact" if exact else "")
-    return _replace(spark, name, wh.facts(topic, exact=exact), fact_schema(topic, exact), by_year=True)
+def _store_facts(spark: SparkSession, source_dir: str, topic: Topic, exact: bool = False) -> DataFrame:
+    """Builds and stores a topic's facts together with the dimension they are keyed by."""
+    write = refresh_tables(_store(spark), load_source_dir(spark, source_dir), [topic], exact)
+    return write.read(topic.table + ("_exact" if exact else ""), fact_schema(topic, exact))
 
 
 def build_tourism_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Builds and stores the tourism facts (partitioned by year)."""
-    return _store_facts(spark, _open(spark, source_dir), TOURISM)
+    return _store_facts(spark, source_dir, TOURISM)
 
 
 BUILD_TOURISM_FACTS_SQL = warehouse_sql("SELECT * FROM tourism_facts")
@@ -107,7 +115,7 @@ BUILD_TOURISM_FACTS_SQL = warehouse_sql("SELECT * FROM tourism_facts")
 
 def build_labour_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Builds and stores the labour facts (partitioned by year)."""
-    return _store_facts(spark, _open(spark, source_dir), LABOUR)
+    return _store_facts(spark, source_dir, LABOUR)
 
 
 BUILD_LABOUR_FACTS_SQL = warehouse_sql("SELECT * FROM labour_facts")
@@ -115,7 +123,7 @@ BUILD_LABOUR_FACTS_SQL = warehouse_sql("SELECT * FROM labour_facts")
 
 def build_tourism_facts_exact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tourism facts with exact decimal measures, stored by year."""
-    return _store_facts(spark, _open(spark, source_dir), TOURISM, exact=True)
+    return _store_facts(spark, source_dir, TOURISM, exact=True)
 
 
 BUILD_TOURISM_FACTS_EXACT_SQL = warehouse_sql("SELECT * FROM tourism_facts_exact", exact=True)
@@ -123,7 +131,7 @@ BUILD_TOURISM_FACTS_EXACT_SQL = warehouse_sql("SELECT * FROM tourism_facts_exact
 
 def build_labour_facts_exact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Labour facts with exact decimal measures, stored by year."""
-    return _store_facts(spark, _open(spark, source_dir), LABOUR, exact=True)
+    return _store_facts(spark, source_dir, LABOUR, exact=True)
 
 
 BUILD_LABOUR_FACTS_EXACT_SQL = warehouse_sql("SELECT * FROM labour_facts_exact", exact=True)
@@ -164,6 +172,43 @@ STORED_COUNTRY_TREND_SQL = _with_star(
 )
 
 
+def publish_dashboard_charts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refreshes the stored warehouse, computes every chart of the dashboard from
+    its tables and replaces the stored table ``dashboard_charts``."""
+    build_warehouse(spark, source_dir)
+    charts = dashboard_charts(StoredWarehouse(spark, warehouse_dir(spark)))
+    return _replace(spark, "dashboard_charts", charts, DASHBOARD_CHARTS_SCHEMA)
+
+
+def _measures_sql(topic: Topic) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{topic.name}' AS topic, '{c}' AS measure, country_name, country_map_code, city_name, index_city, year, {c} AS value "
+        f"FROM {topic.name}_star"
+        for c in topic.columns
+    )
+
+
+PUBLISH_DASHBOARD_CHARTS_SQL = _with_star(
+    f"""
+, v AS ({_measures_sql(TOURISM)} UNION ALL {_measures_sql(LABOUR)}),
+r AS (SELECT * FROM v WHERE year BETWEEN 2010 AND 2018),
+named AS (SELECT * FROM v WHERE country_name NOT IN ('', 'all')),
+countries AS (SELECT topic, measure, country_name, country_map_code, avg(value) AS fact FROM r GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY topic, measure
+    ORDER BY fact DESC NULLS LAST, country_name NULLS FIRST, country_map_code NULLS FIRST) AS place FROM countries),
+cities AS (SELECT topic, measure, country_name, city_name, avg(value) AS fact FROM named WHERE year BETWEEN 2010 AND 2018 GROUP BY ALL),
+picked AS (SELECT topic, measure, index_city FROM named GROUP BY topic, measure, country_name, index_city HAVING count(*) > 8 / 3.0
+    QUALIFY row_number() OVER (PARTITION BY topic, measure, country_name ORDER BY avg(value) DESC NULLS LAST, index_city) <= 10)
+SELECT topic, measure, '' AS selection, chart, country_name AS dimension, country_map_code, CAST(NULL AS INTEGER) AS year, fact
+FROM ranked JOIN (VALUES ('bar', 10), ('map', 1000)) c(chart, n) ON place <= n
+UNION ALL SELECT topic, measure, '', 'trend', country_name, country_map_code, year, avg(value) FROM r GROUP BY ALL
+UNION ALL SELECT topic, measure, country_name, 'bar', city_name, NULL, NULL, fact FROM cities
+    QUALIFY row_number() OVER (PARTITION BY topic, measure, country_name ORDER BY fact DESC NULLS LAST, city_name NULLS FIRST) <= 10
+UNION ALL SELECT topic, measure, country_name, 'trend', city_name, NULL, year, avg(value)
+    FROM r JOIN picked USING (topic, measure, index_city) GROUP BY ALL"""
+)
+
+
 def top_countries_by_beds(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten countries with the highest mean beds for 2010-2013."""
     wh = _open(spark, source_dir)
@@ -255,6 +300,96 @@ PARSE_CELLS_EXACT_SQL = _cells_both_sql(
 )
 
 
+def _observations(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = load_source_dir(spark, source_dir)
+    return O.build_observation_table(raw.tourism_matrix, raw.labour_matrix, raw.city_register, raw.indicator_catalog)
+
+
+def build_observation_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds and stores one exact value for every catalogued indicator,
+    registered place and year."""
+    return _replace(spark, "observations", _observations(spark, source_dir), O.OBSERVATIONS_SCHEMA)
+
+
+_OBSERVATIONS_CTE = f"""parsed AS ({PARSE_CELLS_EXACT_SQL}),
+candidates AS (SELECT * FROM parsed WHERE number IS NOT NULL AND variable IN (SELECT indicator_code FROM indicator_catalog)
+    AND region IN (SELECT UA_CODE_2017 FROM city_register)),
+observations AS (SELECT variable, region, year, CASE WHEN length(region) >= 6 THEN substr(region, 6, 1) END AS level, number AS value, flag,
+    (SELECT count(DISTINCT o.number) FROM candidates o
+     WHERE o.variable = c.variable AND o.region = c.region AND o.year = c.year) AS versions
+    FROM candidates c QUALIFY row_number() OVER (PARTITION BY variable, region, year
+        ORDER BY coalesce(contains(flag, 'r'), FALSE) DESC, number DESC, flag NULLS FIRST) = 1)"""
+BUILD_OBSERVATION_TABLE_SQL = f"WITH {_OBSERVATIONS_CTE} SELECT * FROM observations"
+
+
+def find_implausible_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observations more than ten times above or below the median of their
+    series' other years."""
+    return O.find_implausible_values(_observations(spark, source_dir))
+
+
+FIND_IMPLAUSIBLE_VALUES_SQL = f"""WITH {_OBSERVATIONS_CTE},
+ordered AS (SELECT a.variable, a.region, a.year, a.value, a.flag, b.value AS other,
+    row_number() OVER (PARTITION BY a.variable, a.region, a.year ORDER BY b.value) AS place,
+    count(*) OVER (PARTITION BY a.variable, a.region, a.year) AS n
+    FROM observations a JOIN observations b ON a.variable = b.variable AND a.region = b.region AND a.year <> b.year),
+judged AS (SELECT variable, region, year, value, flag, n, sum(other) AS total, count(*) AS middle
+    FROM ordered WHERE n >= 3 AND place IN ((n + 1) // 2, n // 2 + 1) GROUP BY ALL)
+SELECT variable, region, year, value, flag, CAST(total AS DOUBLE) / middle AS usual, n AS other_years FROM judged
+WHERE total > 0 AND (value * middle > 10 * total OR 10 * value * middle < total)"""
+
+
+def correlate_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rank correlation of every two tourism and labour measures over the
+    city-years that have both."""
+    wh = _open(spark, source_dir)
+    return O.correlate_measures(O.city_measures(_observations(spark, source_dir), wh.dimension))
+
+
+_MEASURE_NAMES_SQL = ", ".join(f"('{code}', '{column}')" for topic in (TOURISM, LABOUR) for code, column in topic.measures.items())
+CORRELATE_MEASURES_SQL = warehouse_sql(
+    f""", {_OBSERVATIONS_CTE}, names(variable, measure) AS (VALUES {_MEASURE_NAMES_SQL}),
+known AS (SELECT measure, region, year, value FROM observations JOIN names USING (variable) JOIN city_dimension ON region = city_code),
+pairs AS (SELECT a.measure AS measure_a, b.measure AS measure_b, a.value AS x, b.value AS y
+    FROM known a JOIN known b ON a.region = b.region AND a.year = b.year AND a.measure < b.measure),
+ranked AS (SELECT measure_a, measure_b,
+    rank() OVER (PARTITION BY measure_a, measure_b ORDER BY x) + (count(*) OVER (PARTITION BY measure_a, measure_b, x) - 1) / 2.0 AS x,
+    rank() OVER (PARTITION BY measure_a, measure_b ORDER BY y) + (count(*) OVER (PARTITION BY measure_a, measure_b, y) - 1) / 2.0 AS y
+    FROM pairs),
+found AS (SELECT measure_a, measure_b, count(*) AS n,
+    CASE WHEN count(DISTINCT x) > 1 AND count(DISTINCT y) > 1 THEN corr(x, y) END AS correlation FROM ranked GROUP BY ALL)
+SELECT a.measure AS measure_a, b.measure AS measure_b, coalesce(n, 0) AS n, correlation
+FROM names a JOIN names b ON a.measure < b.measure LEFT JOIN found f ON f.measure_a = a.measure AND f.measure_b = b.measure"""
+)
+
+
+def reconcile_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every reported matrix cell by where the warehouse build leaves it."""
+    wh = _open(spark, source_dir)
+    return Q.reconcile_warehouse_load(wh.raw.tourism_matrix, wh.raw.labour_matrix, wh.dimension, wh.raw.indicator_catalog)
+
+
+def _used_sql(topic: Topic) -> str:
+    return ", ".join(f"'{code}'" for code in topic.measures)
+
+
+RECONCILE_WAREHOUSE_LOAD_SQL = warehouse_sql(
+    f""", {_CELLS_CTE},
+used(topic, needed, code) AS (SELECT 'tourism', {len(TOURISM.measures)}, unnest([{_used_sql(TOURISM)}])
+    UNION ALL SELECT 'labour', {len(LABOUR.measures)}, unnest([{_used_sql(LABOUR)}])),
+complete AS (SELECT topic, region, year FROM cells JOIN used USING (topic) WHERE variable = code
+    AND variable IN (SELECT indicator_code FROM indicator_catalog) GROUP BY topic, region, year, needed HAVING count(DISTINCT code) = needed)
+SELECT topic, variable, year, CASE
+    WHEN topic = 'labour' AND contains(variable, ':') THEN 'bad_indicator'
+    WHEN variable NOT IN (SELECT indicator_code FROM indicator_catalog) THEN 'uncatalogued_indicator'
+    WHEN region IS NULL OR region NOT IN (SELECT city_code FROM city_dimension) THEN 'unknown_city'
+    WHEN (topic, variable) NOT IN (SELECT (topic, code) FROM used) THEN 'unused_indicator'
+    WHEN (topic, region, year) NOT IN (SELECT (topic, region, year) FROM complete WHERE region IS NOT NULL) THEN 'incomplete_city_year'
+    ELSE 'loaded' END AS fate, count(*) AS cells
+FROM cells GROUP BY ALL"""
+)
+
+
 def pivot_complete_strict(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tourism pivot that fails on an indicator repeated for a city-year."""
     wh = _open(spark, source_dir)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metrostar.functions.cells import cell_digits, cell_flag, country_prefix, is_observed, key_part, place_level
@@ -109,6 +109,36 @@ def rejection_summary(rejected: DataFrame) -> DataFrame:
     return rejected.groupBy("topic", F.col(MATRIX_KEY).alias("key"), "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def reconcile_warehouse_load(tourism_matrix: DataFrame, labour_matrix: DataFrame, dimension: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Where every reported matrix cell ends: ``(topic, variable, year, fate, cells)``.
+
+    A cell's fate is the first that applies: ``bad_indicator`` (``:`` in a labour
+    indicator), ``uncatalogued_indicator``, ``unknown_city``, ``unused_indicator`` (not
+    in the topic's fact table), ``incomplete_city_year`` (the city and year lack one
+    of the topic's indicators) or ``loaded``. Cells are counted for each series and
+    year first, so repeated rows cost no lookup, and each place and year is
+    completed in one window over its few indicators."""
+    codes = catalog.select(F.col("indicator_code").alias("variable"), F.lit(True).alias("_catalogued"))
+    cities = dimension.select(F.col("city_code").alias("region"), F.lit(True).alias("_known"))
+
+    def one(matrix: DataFrame, topic: Topic) -> DataFrame:
+        counted = observed_cells(matrix).groupBy("variable", "region", "year").agg(F.count("*").alias("cells"))
+        looked = counted.join(codes, "variable", "left").join(cities, "region", "left")
+        bad = F.col("variable").contains(":") if topic.drop_bad_indicator else F.lit(False)
+        lost = (
+            F.when(bad, "bad_indicator")
+            .when(F.col("_catalogued").isNull(), "uncatalogued_indicator")
+            .when(F.col("_known").isNull(), "unknown_city")
+            .when(~F.col("variable").isin(list(topic.measures)), "unused_indicator")
+        )
+        usable = F.count_if(F.col("_lost").isNull()).over(Window.partitionBy("region", "year"))
+        complete = F.when(usable < len(topic.measures), "incomplete_city_year").otherwise("loaded")
+        fated = looked.withColumn("_lost", lost).withColumn("fate", F.coalesce("_lost", complete))
+        return fated.groupBy(F.lit(topic.name).alias("topic"), "variable", "year", "fate").agg(F.sum("cells").alias("cells"))
+
+    return one(tourism_matrix, TOURISM).unionByName(one(labour_matrix, LABOUR))
+
+
 def duplicate_matrix_keys(tourism_matrix: DataFrame, labour_matrix: DataFrame) -> DataFrame:
     """Raw keys on two or more rows: ``copies`` rows in ``versions``
     distinct contents (NULL cells equal). Keys are counted from the key column

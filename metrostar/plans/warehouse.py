@@ -20,7 +20,7 @@ from metrostar.plans.facts import build_facts, build_star, count_fact_rows, fact
 from metrostar.plans.topics import LABOUR, TOURISM, Topic, topic_for
 from metrostar.session import new_run_dir
 from metrostar.sources.raw import RawTables
-from metrostar.sources.store import TableStore
+from metrostar.sources.store import StoreWrite, TableStore
 
 
 class Warehouse:
@@ -124,6 +124,51 @@ def materialized(df: DataFrame, label: str = "materialized") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_fact_tables() -> dict[str, str]:
+    """Every fact table that the store may hold, with its schema."""
+    topics = (TOURISM, LABOUR)
+    return {t.table: fact_schema(t) for t in topics} | {f"{t.table}_exact": fact_schema(t, True) for t in topics}
+
+
+def refresh_tables(store: TableStore, raw: RawTables, topics: Sequence[Topic] = (), exact: bool = False) -> StoreWrite:
+    """Rebuilds the city dimension and the fact tables of ``topics`` and commits
+    them together.
+
+    Keys follow the register, so a changed register can give a city another key.
+    Fact tables that are not rebuilt are then keyed anew in the same commit:
+    every stored fact still names its city, and facts of cities that left the
+    register go. Returns the committed write."""
+    write = store.begin()
+    write.write("city_dimension", build_city_dimension(raw.city_register, raw.country_list))
+    dimension = write.read("city_dimension", CITY_DIMENSION_SCHEMA)
+    indicators = build_indicator_dimension(raw.indicator_catalog)
+    for topic in topics:
+        facts = build_facts(raw.matrix(topic.name), dimension, indicators, topic, exact=exact)
+        write.write(topic.table + ("_exact" if exact else ""), facts, partitioned=True)
+    write.rely_on("city_dimension")
+    if write.base and "city_dimension" in write.base["tables"]:
+        old = store.read("city_dimension", CITY_DIMENSION_SCHEMA, write.base)
+        if old.unionAll(dimension).groupBy(*old.columns).count().filter("count % 2 = 1").isEmpty():
+            write.leave("city_dimension")
+        else:
+            _rekey_facts(write, old, dimension)
+    write.commit()
+    return write
+
+
+def _rekey_facts(write: StoreWrite, old: DataFrame, new: DataFrame) -> None:
+    keys = old.select("city_code", "index_city").join(new.select("city_code", F.col("index_city").alias("_key")), "city_code", "left")
+    if keys.filter(~F.col("index_city").eqNullSafe(F.col("_key"))).isEmpty():
+        return
+    keys = keys.filter(F.col("_key").isNotNull()).drop("city_code")
+    for name, schema in stored_fact_tables().items():
+        if name in write.base["tables"] and name not in write.written:
+            facts = write.store.read(name, schema, write.base)
+            moved = facts.join(keys, "index_city").withColumn("index_city", F.col("_key")).select(*facts.columns)
+            write.write(name, moved, partitioned=True)
+            write.rely_on(name)
+
+
 def build_warehouse(spark: SparkSession, raw: RawTables, root: str) -> DataFrame:
     """Full refresh into the versioned store at ``root``.
 
@@ -134,26 +179,25 @@ def build_warehouse(spark: SparkSession, raw: RawTables, root: str) -> DataFrame
     nothing and is simply rerun. Returns ``table_name, row_count`` of the
     written tables.
     """
-    store = TableStore(spark, root)
-    write = store.begin()
-    write.write("city_dimension", build_city_dimension(raw.city_register, raw.country_list))
-    dimension = write.read("city_dimension", CITY_DIMENSION_SCHEMA)
-    indicators = build_indicator_dimension(raw.indicator_catalog)
-    for topic in (TOURISM, LABOUR):
-        facts = build_facts(raw.matrix(topic.name), dimension, indicators, topic)
-        write.write(topic.table, facts, partitioned=True)
-    counts = [
-        (name, write.read(name, schema).count())
-        for name, schema in (
-            ("city_dimension", CITY_DIMENSION_SCHEMA),
-            (TOURISM.table, fact_schema(TOURISM)),
-            (LABOUR.table, fact_schema(LABOUR)),
-        )
-    ]
-    write.commit()
+    write = refresh_tables(TableStore(spark, root), raw, (TOURISM, LABOUR))
+    tables = {"city_dimension": CITY_DIMENSION_SCHEMA, TOURISM.table: fact_schema(TOURISM), LABOUR.table: fact_schema(LABOUR)}
+    counts = [(name, write.read(name, schema).count()) for name, schema in tables.items()]
     return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
 
 
+def _merge_delivery(write: StoreWrite, table: str, delivery: DataFrame, schema: str) -> None:
+    """Stages ``table`` with every (index_city, year) of the delivery replaced.
+    The delivery is materialised first, since its years, its keys and its rows
+    are all read from it."""
+    delivery = materialized(delivery, "delivery")
+    current = write.store.read(table, schema, write.base)
+    years = [r[0] for r in delivery.select("year").distinct().collect()]
+    if years:
+        keys = delivery.select("index_city", "year").distinct()
+        kept = current.filter(F.col("year").isin(years)).join(keys, ["index_city", "year"], "left_anti")
+        write.write_years(table, kept.unionByName(delivery.select(*current.columns)), years)
+
+
 def merge_fact_delivery(store: TableStore, table: str, delivery: DataFrame, schema: str) -> DataFrame:
     """Upserts a delivery into a stored year-partitioned fact table.
 
@@ -161,21 +205,50 @@ def merge_fact_delivery(store: TableStore, table: str, delivery: DataFrame, sche
     replaced by the delivery's rows for it; other rows stay. Only the years
     the delivery touches are rewritten; the other year folders of the stored
     version are kept as they are. Applying the same delivery twice gives the
-    same table. The delivery is materialised first, since its years, its
-    keys and its rows are all read from it. Returns the merged table.
+    same table. Returns the merged table.
     """
-    delivery = materialized(delivery, "delivery")
-    current = store.read(table, schema)
-    years = [r[0] for r in delivery.select("year").distinct().collect()]
-    if not years:
-        return current
-    keys = delivery.select("index_city", "year").distinct()
-    touched = current.filter(F.col("year").isin(years))
-    kept = touched.join(keys, ["index_city", "year"], "left_anti")
-    store.replace_years(table, kept.unionByName(delivery.select(*current.columns)), years)
+    write = store.begin()
+    _merge_delivery(write, table, delivery, schema)
+    write.commit()
     return store.read(table, schema)
 
 
+def apply_delivery(store: TableStore, delivery: RawTables, years: Sequence[int]) -> None:
+    """Updates the stored dimension and both fact tables from a delivery of raw
+    tables, in one commit.
+
+    Newly registered cities get new keys; no stored key changes, and a city that
+    the delivered register lacks stays. The delivery's facts of ``years`` are
+    keyed against that dimension and replace the stored rows of the same city and
+    year; other rows stay. Applying a delivery again changes nothing."""
+    write = store.begin()
+    old = store.read("city_dimension", CITY_DIMENSION_SCHEMA, write.base)
+    updated = upsert_city_dimension(old, delivery.city_register, delivery.country_list)
+    unlisted = old.join(updated.select("city_code"), "city_code", "left_anti")
+    write.write("city_dimension", updated.unionByName(unlisted))
+    write.rely_on("city_dimension")
+    dimension = write.read("city_dimension", CITY_DIMENSION_SCHEMA)
+    indicators = build_indicator_dimension(delivery.indicator_catalog)
+    for topic in (TOURISM, LABOUR):
+        facts = build_facts(delivery.matrix(topic.name), dimension, indicators, topic, years)
+        _merge_delivery(write, topic.table, facts, fact_schema(topic))
+    write.commit()
+
+
+def city_year_totals(stored: StoredWarehouse) -> DataFrame:
+    """One row per city and year with stored facts of either topic: how many rows
+    each topic has, and the sums of beds and activity rates, to check an update."""
+
+    def totals(topic: Topic, measure: str) -> DataFrame:
+        grouped = stored.facts(topic).groupBy("index_city", "year")
+        return grouped.agg(F.count("*").alias(f"{topic.name}_rows"), F.sum(measure).alias(measure))
+
+    both = totals(TOURISM, "beds").join(totals(LABOUR, "activity_rate"), ["index_city", "year"], "full")
+    rows = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("tourism_rows", "labour_rows")]
+    cities = stored.dimension.select("city_code", "index_city")
+    return both.join(cities, "index_city").select("city_code", "index_city", "year", *rows, "beds", "activity_rate")
+
+
 def upsert_city_dimension_table(store: TableStore, register: DataFrame, countries: DataFrame) -> DataFrame:
     """Adds newly registered cities to the stored ``city_dimension``,
     keeping the keys of cities already present, and commits the result."""
