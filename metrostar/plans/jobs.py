@@ -24,7 +24,7 @@ from metrostar.plans.charts import DASHBOARD_CHARTS_SCHEMA, dashboard_charts
 from metrostar.plans.dimensions import CITY_DIMENSION_SCHEMA
 from metrostar.plans.facts import cells_sql, fact_schema, pivot_strict, warehouse_sql
 from metrostar.plans.topics import LABOUR, TOURISM, Topic
-from metrostar.plans.warehouse import StoredWarehouse, Warehouse, build_warehouse as run_warehouse_build, refresh_tables
+from metrostar.plans.warehouse import StoredWarehouse, Warehouse, build_warehouse as run_warehouse_build, materialized, refresh_tables
 from metrostar.session import warehouse_dir
 from metrostar.sources.raw import RawTables, load_source_dir
 from metrostar.sources.store import TableStore
@@ -363,6 +363,18 @@ FROM names a JOIN names b ON a.measure < b.measure LEFT JOIN found f ON f.measur
 )
 
 
+def estimate_missing_labour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every labour measure of every city-year that reports one, gaps estimated.
+    Stores the estimates, and their errors on hidden known values in the table
+    ``labour_estimate_errors``."""
+    wh = _open(spark, source_dir)
+    raw = wh.raw
+    labour = O.build_observation_table(raw.labour_matrix.limit(0), raw.labour_matrix, raw.city_register, raw.indicator_catalog)
+    measures = materialized(O.city_measures(labour, wh.dimension, [LABOUR]), "labour_measures")
+    _replace(spark, "labour_estimate_errors", M.measure_estimate_errors(measures), M.LABOUR_ERRORS_SCHEMA)
+    return _replace(spark, "labour_estimates", M.estimate_missing_labour(measures), M.LABOUR_ESTIMATES_SCHEMA)
+
+
 def reconcile_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every reported matrix cell by where the warehouse build leaves it."""
     wh = _open(spark, source_dir)

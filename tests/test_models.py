@@ -1,9 +1,17 @@
+from decimal import Decimal
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from metrostar.plans import quality as Q
-from metrostar.plans.models import cluster_cities_by_labour, forecast_city_measure
+from metrostar.plans.models import (
+    LABOUR_ESTIMATES_SCHEMA,
+    cluster_cities_by_labour,
+    estimate_missing_labour,
+    forecast_city_measure,
+    measure_estimate_errors,
+)
 from metrostar.plans.topics import LABOUR, TOURISM
 from metrostar.plans.warehouse import Warehouse
 from metrostar.sources.raw import load_source_dir
@@ -114,3 +122,36 @@ def test_approx_quartiles_per_country_within_rank_tolerance(spark):
         for p, q in ((0.25, got[country].q25), (0.5, got[country].q50), (0.75, got[country].q75)):
             ranks = [i + 1 for i, v in enumerate(vals) if v == q]
             assert any(abs(r - p * n) <= 0.01 * n + 1 for r in ranks), (country, p)
+
+
+def test_missing_labour_is_estimated_from_what_is_known(spark):
+    draw = np.random.default_rng(3)
+    names = LABOUR.columns
+    cities, weights = draw.normal(size=(60, 2)), draw.normal(size=(2, len(names)))
+    levels = 500 + 60 * cities @ weights
+    rows = []
+    for city in range(60):
+        for year in range(2005, 2015):
+            values = levels[city] + draw.normal(0, 3, len(names))
+            rows.append((city, year, *[round(float(v), 1) if draw.random() < 0.7 else None for v in values]))
+    rows.append((99, 2010, 500.0, *[None] * (len(names) - 1)))
+    frame = spark.createDataFrame(rows, "index_city INT, year INT, " + ", ".join(f"{c} DOUBLE" for c in names))
+    frame = frame.select("index_city", "year", *[F.col(c).cast("decimal(38,6)").alias(c) for c in names])
+    found = estimate_missing_labour(frame)
+    assert ", ".join(f"{name} {kind.upper()}" for name, kind in found.dtypes) == LABOUR_ESTIMATES_SCHEMA
+    found = found.collect()
+    assert len(found) == len(rows) * len(names)
+    for measure in names:
+        known = [float(r.known) for r in found if r.measure == measure and r.known is not None]
+        assert all(min(known) <= r.value <= max(known) for r in found if r.measure == measure)
+    assert all(r.value == float(r.known) for r in found if r.known is not None)
+    errors = measure_estimate_errors(frame).collect()
+    assert len(errors) == len(names) and all(r.error < r.median_error / 2 for r in errors)
+
+
+def test_a_measure_known_nowhere_stays_null(spark):
+    columns = ", ".join(f"{c} DECIMAL(38,6)" for c in LABOUR.columns)
+    frame = spark.createDataFrame([(1, 2010, Decimal(5), *[None] * 8), (2, 2010, Decimal(7), *[None] * 8)], f"index_city INT, year INT, {columns}")
+    found = estimate_missing_labour(frame).collect()
+    assert {r.measure for r in found if r.value is not None} == {LABOUR.columns[0]} and len(found) == 18
+    assert estimate_missing_labour(frame.limit(0)).count() == 0

@@ -1,19 +1,24 @@
+import itertools
+
 from pyspark.sql import functions as F
 
 from metrostar.plans.dimensions import CITY_DIMENSION_SCHEMA, INDICATOR_DIMENSION_SCHEMA
 from metrostar.plans.facts import fact_schema
-from metrostar.plans.topics import TOURISM
+from metrostar.plans.topics import LABOUR, TOURISM
 from metrostar.plans.warehouse import Warehouse
 from metrostar.sources.raw import load_source_dir
 from metrostar.sources.store import TableStore
+from metrostar.streaming.completion import new_combinations
 from metrostar.streaming.jobs import (
     OBSERVATION_COUNTS_SCHEMA,
     read_matrix_stream,
+    start_labour_facts,
     start_observation_counts,
     start_tourism_facts,
 )
 
 from .conftest import data_dir
+from .helpers import LABOUR_CODES, matrix, raw_tables
 
 
 def land(matrix, folder, part, parts=3):
@@ -57,3 +62,29 @@ def test_counts_survive_restart(spark, scratch):
 
     want = batch(raw.tourism_matrix, "tourism").unionByName(batch(raw.labour_matrix, "labour"))
     assert sorted((tuple(r) for r in got.collect()), key=repr) == sorted((tuple(r) for r in want.collect()), key=repr)
+
+
+def test_late_series_complete_labour_facts_once(spark, scratch):
+    def series(codes, value):
+        return [(f"{code},{place}", {2010: f"{value}5 ", 2011: " e"}) for code in codes for place in ("XA001C1", "XB001C1")]
+
+    # Repeated and late series, over two runs of the stream.
+    arrivals = [series(LABOUR_CODES[:4], 10), series(LABOUR_CODES[4:], 20) + series(LABOUR_CODES[:1], 11), series(LABOUR_CODES[2:4], 12)]
+    raw = raw_tables(spark, [], [row for rows in arrivals for row in rows])
+    wh = Warehouse(raw)
+    for runs in (arrivals[:2], arrivals[2:]):
+        for rows in runs:
+            matrix(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        stream = read_matrix_stream(spark, f"{scratch}/landing", raw.labour_matrix.schema, max_files=1)
+        start_labour_facts(stream, wh.dimension, wh.indicators, f"{scratch}/facts", f"{scratch}/checkpoint").awaitTermination()
+    found = spark.read.schema(fact_schema(LABOUR)).parquet(f"{scratch}/facts").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(map(tuple, wh.facts(LABOUR).collect()), key=repr)
+    assert len(found) == 2 * 2 * 2 * 2 * 2
+
+
+def test_each_combination_is_new_once():
+    held, fresh = [[1, 2], [], [5]], [[3], [4], [5, 6]]
+    both = [old + new for old, new in zip(held, fresh)]
+    assert sorted(new_combinations(held, fresh)) == sorted(itertools.product(*both))
+    assert sorted(new_combinations(both, [[9], [], []])) == sorted(itertools.product([9], *both[1:]))
+    assert list(new_combinations([[1], []], [[2], []])) == []
