@@ -23,9 +23,10 @@ from metrostar.plans import quality as Q
 from metrostar.plans.charts import DASHBOARD_CHARTS_SCHEMA, dashboard_charts
 from metrostar.plans.dimensions import CITY_DIMENSION_SCHEMA
 from metrostar.plans.facts import cells_sql, fact_schema, pivot_strict, warehouse_sql
+from metrostar.plans.open_data import CATALOGUE_SCHEMA, publish_sets
 from metrostar.plans.topics import LABOUR, TOURISM, Topic
 from metrostar.plans.warehouse import StoredWarehouse, Warehouse, build_warehouse as run_warehouse_build, materialized, refresh_tables
-from metrostar.session import warehouse_dir
+from metrostar.session import new_run_dir, warehouse_dir
 from metrostar.sources.raw import RawTables, load_source_dir
 from metrostar.sources.store import TableStore
 
@@ -311,14 +312,21 @@ def build_observation_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return _replace(spark, "observations", _observations(spark, source_dir), O.OBSERVATIONS_SCHEMA)
 
 
-_OBSERVATIONS_CTE = f"""parsed AS ({PARSE_CELLS_EXACT_SQL}),
+CANDIDATES_CTE = f"""parsed AS ({PARSE_CELLS_EXACT_SQL}),
 candidates AS (SELECT * FROM parsed WHERE number IS NOT NULL AND variable IN (SELECT indicator_code FROM indicator_catalog)
-    AND region IN (SELECT UA_CODE_2017 FROM city_register)),
-observations AS (SELECT variable, region, year, CASE WHEN length(region) >= 6 THEN substr(region, 6, 1) END AS level, number AS value, flag,
-    (SELECT count(DISTINCT o.number) FROM candidates o
+    AND region IN (SELECT UA_CODE_2017 FROM city_register))"""
+
+
+def settled_sql(candidates: str) -> str:
+    """DuckDB: the observation that wins of all `candidates` for its series and year."""
+    return f"""SELECT variable, region, year, CASE WHEN length(region) >= 6 THEN substr(region, 6, 1) END AS level, number AS value, flag,
+    (SELECT count(DISTINCT o.number) FROM {candidates} o
      WHERE o.variable = c.variable AND o.region = c.region AND o.year = c.year) AS versions
-    FROM candidates c QUALIFY row_number() OVER (PARTITION BY variable, region, year
-        ORDER BY coalesce(contains(flag, 'r'), FALSE) DESC, number DESC, flag NULLS FIRST) = 1)"""
+    FROM {candidates} c QUALIFY row_number() OVER (PARTITION BY variable, region, year
+        ORDER BY coalesce(contains(flag, 'r'), FALSE) DESC, number DESC, flag NULLS FIRST) = 1"""
+
+
+_OBSERVATIONS_CTE = f"{CANDIDATES_CTE}, observations AS ({settled_sql('candidates')})"
 BUILD_OBSERVATION_TABLE_SQL = f"WITH {_OBSERVATIONS_CTE} SELECT * FROM observations"
 
 
@@ -363,6 +371,42 @@ FROM names a JOIN names b ON a.measure < b.measure LEFT JOIN found f ON f.measur
 )
 
 
+def measure_disparities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far cities lie apart in each measure and year, and how much of that
+    lies between countries."""
+    return O.measure_disparities(materialized(_observations(spark, source_dir), "observations"), _open(spark, source_dir).dimension)
+
+
+MEASURE_DISPARITIES_SQL = warehouse_sql(
+    f""", {_OBSERVATIONS_CTE}, names(variable, measure) AS (VALUES {_MEASURE_NAMES_SQL}),
+implausible AS ({FIND_IMPLAUSIBLE_VALUES_SQL}),
+v AS (SELECT measure, year, substr(region, 1, 2) AS country, value AS exact, CAST(value AS DOUBLE) AS value FROM observations o JOIN names USING (variable)
+    WHERE region IN (SELECT city_code FROM city_dimension)
+    AND NOT EXISTS (SELECT 1 FROM implausible i WHERE i.variable = o.variable AND i.region = o.region AND i.year = o.year)),
+m AS (SELECT *, avg(value) OVER (PARTITION BY measure, year) AS mean, avg(value) OVER (PARTITION BY measure, year, country) AS own FROM v)
+SELECT measure, year, count(*) AS cities, count(DISTINCT country) AS countries, CAST(sum(exact) AS DOUBLE) / count(*) AS mean,
+    CASE WHEN avg(value) > 0 THEN CASE WHEN min(value) = max(value) THEN 0 ELSE stddev_pop(value) / avg(value) END END AS variation,
+    CASE WHEN min(value) < max(value) THEN CASE WHEN count(DISTINCT country) = 1 THEN 0
+        ELSE sum((own - mean) ** 2) / sum((value - mean) ** 2) END END AS between_share
+FROM m GROUP BY measure, year"""
+)
+
+
+def publish_open_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes all observations as one text set per country; stores and returns
+    their catalogue. The stored table ``open_data`` also has each set's path."""
+    raw = load_source_dir(spark, source_dir)
+    folder = new_run_dir(spark, "open_data")
+    catalogue = publish_sets(_observations(spark, source_dir), raw.city_register, raw.country_list, raw.indicator_catalog, folder)
+    return _replace(spark, "open_data", catalogue, CATALOGUE_SCHEMA).drop("path")
+
+
+PUBLISH_OPEN_DATA_SQL = f"""WITH {_OBSERVATIONS_CTE}
+SELECT substr(region, 1, 2) AS country, any_value(English) AS country_name, count(*) AS observations, count(DISTINCT region) AS places,
+    count(DISTINCT variable) AS indicators, count(flag) AS flagged, min(year) AS first_year, max(year) AS last_year
+FROM observations LEFT JOIN country_list ON Code = substr(region, 1, 2) GROUP BY substr(region, 1, 2)"""
+
+
 def estimate_missing_labour(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every labour measure of every city-year that reports one, gaps estimated.
     Stores the estimates, and their errors on hidden known values in the table
@@ -934,6 +978,42 @@ REJECTED_MATRIX_ROWS_SQL = warehouse_sql(
 )
 
 
+def recover_rejected_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected series whose key is only misspelt. Stores them under clean keys
+    (``recovered_series``), and the place register with clean codes
+    (``clean_register``), so that a build over both finds them."""
+    wh = _open(spark, source_dir)
+    raw = wh.raw
+    matrices = Q.tagged_matrices(raw.tourism_matrix, raw.labour_matrix)
+    rejected = materialized(Q.rejected_matrix_rows(raw.tourism_matrix, raw.labour_matrix, wh.dimension, raw.indicator_catalog), "rejected")
+    recovered = materialized(Q.recoverable_rows(rejected, raw.city_register, raw.country_list, raw.indicator_catalog), "recovered")
+    key = F.concat_ws(",", "variable", "city_code").alias("indic_ur_cities")
+    write = _store(spark).begin()
+    write.write("recovered_series", recovered.select("topic", key, *[f"y{y}" for y in MATRIX_YEARS]))
+    write.write("clean_register", raw.city_register.withColumn("UA_CODE_2017", Q.clean_code("UA_CODE_2017")))
+    write.commit()
+    return Q.recovery_report(recovered, rejected, matrices)
+
+
+def _clean_sql(code: str) -> str:
+    return f"translate(regexp_replace({code}, '[\\t-\\r\\x{{85}}\\p{{Z}}]', '', 'g'), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+
+
+_OBSERVED_SQL = " + ".join(f"CAST(y{y} IS NOT NULL AND NOT contains(y{y}, ':') AS BIGINT)" for y in MATRIX_YEARS)
+RECOVER_REJECTED_SERIES_SQL = f"""WITH rejected AS ({REJECTED_MATRIX_ROWS_SQL}),
+held AS (SELECT 'tourism' AS topic, indic_ur_cities AS key, {_OBSERVED_SQL} AS n FROM tourism_matrix
+    UNION ALL SELECT 'labour', indic_ur_cities, {_OBSERVED_SQL} FROM labour_matrix),
+parts AS (SELECT *, string_split(replace({_clean_sql("key")}, ';', ','), ',') AS p FROM rejected),
+used AS (SELECT topic, {_clean_sql("string_split(key, ',')[1]")} AS variable, {_clean_sql("string_split(key, ',')[2]")} AS city_code
+    FROM held WHERE (topic, key) NOT IN (SELECT (topic, key) FROM rejected))
+SELECT topic, key, p[1] AS variable, p[2] AS city_code, reason, rows,
+    (SELECT CAST(sum(n) AS BIGINT) FROM held h WHERE h.topic = parts.topic AND h.key = parts.key) AS observations,
+    (topic, p[1], p[2]) IN (SELECT (topic, variable, city_code) FROM used WHERE city_code IS NOT NULL) AS in_use
+FROM parts WHERE len(p) = 2 AND NOT contains(p[1], ':') AND p[1] IN (SELECT {_clean_sql("indicator_code")} FROM indicator_catalog)
+    AND substr(p[2], 6, 1) = 'C' AND p[2] IN (SELECT {_clean_sql("UA_CODE_2017")} FROM city_register)
+    AND substr(p[2], 1, 2) IN (SELECT {_clean_sql("Code")} FROM country_list)"""
+
+
 def duplicate_matrix_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw keys occurring more than once: copies and distinct versions."""
     raw = load_source_dir(spark, source_dir)

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metrostar.functions.cells import cell_digits, cell_flag, country_prefix, is_observed, key_part, place_level
+from metrostar.functions.cells import cell_digits, cell_flag, country_prefix, is_city_code, is_observed, key_part, place_level
 from metrostar.operators.reshape import MATRIX_YEARS, check_years, observed_cells
 from metrostar.plans.analytics import in_years
 from metrostar.plans.facts import locate_cities
@@ -326,3 +326,41 @@ def approx_median_by_year(facts: DataFrame, measure: str, accuracy: int = 10000)
     )
 
 
+
+
+# White space of any kind, and what a code may hold instead of its own letters.
+_WHITE_SPACE = r"[\t-\r\x85\p{Z}]"
+_SMALL, _LARGE = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def clean_code(code: Column | str) -> Column:
+    """A code without white space and with a-z in upper case."""
+    return F.translate(F.regexp_replace(code, _WHITE_SPACE, ""), _SMALL, _LARGE)
+
+
+def recoverable_rows(rejected: DataFrame, register: DataFrame, countries: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rejected matrix rows whose key names a catalogued indicator and a
+    registered city of a listed country once both sides are spelt cleanly and a
+    semicolon is read as the comma. Adds ``variable`` and ``city_code``."""
+    parts = F.split(F.translate(clean_code(MATRIX_KEY), ";", ","), ",", -1)
+    rows = rejected.filter(F.size(parts) == 2).withColumns({"variable": parts[0], "city_code": parts[1]})
+    codes = catalog.select(clean_code("indicator_code").alias("variable")).filter(~F.col("variable").contains(":"))
+    listed = countries.select(clean_code("Code").alias("_country"))
+    cities = register.select(clean_code("UA_CODE_2017").alias("city_code")).filter(is_city_code("city_code"))
+    cities = cities.join(listed, country_prefix("city_code") == F.col("_country"), "left_semi")
+    return rows.join(codes, "variable", "left_semi").join(cities, "city_code", "left_semi")
+
+
+def recovery_report(recovered: DataFrame, rejected: DataFrame, matrices: DataFrame) -> DataFrame:
+    """One row per recoverable ``(topic, key)``: its rows and observed cells, and
+    whether an accepted series of ``matrices`` already has that indicator and city."""
+    observed = reduce(lambda a, b: a + b, [is_observed(f"y{y}").cast("long") for y in MATRIX_YEARS])
+    keys = recovered.groupBy("topic", F.col(MATRIX_KEY).alias("key"), "variable", "city_code", "reason").agg(
+        F.count("*").alias("rows"), F.sum(observed).alias("observations")
+    )
+    accepted = matrices.select("topic", MATRIX_KEY).join(rejected.select("topic", MATRIX_KEY), ["topic", MATRIX_KEY], "left_anti")
+    used = accepted.select("topic", clean_code(key_part(MATRIX_KEY, 0)).alias("variable"), clean_code(key_part(MATRIX_KEY, 1)).alias("city_code"))
+    used = used.join(keys, ["topic", "variable", "city_code"], "left_semi").distinct().withColumn("_used", F.lit(True))
+    report = keys.join(used, ["topic", "variable", "city_code"], "left")
+    in_use = F.col("_used").isNotNull().alias("in_use")
+    return report.select("topic", "key", "variable", "city_code", "reason", "rows", "observations", in_use)
