@@ -4,7 +4,8 @@ from math import log
 
 from pyspark.sql import functions as F
 
-from metrostar.llm.license_alignment import patience_align, scan_licenses, words_of
+from metrostar.llm.license_alignment import _signal_words, patience_align, scan_licenses, words_of
+from metrostar.llm.license_texts import LICENSE_TEXTS
 from metrostar.llm.line_dedup import mark_repeated_lines
 from metrostar.llm.weighted_sampling import fingerprints, likeness, weighted_words
 
@@ -60,7 +61,7 @@ def test_changed_notices_are_found_at_their_place(spark):
         [
             (1, filler + "Released under the MIT License. " + filler + "released under the mit license"),
             (2, "This work is now licensed under the GNU General Public License version 3 or later"),
-            (3, "The license of the work is unclear"),
+            (3, "The license of the work is unclear. Released under the old license"),
             (4, None),
             (5, ""),
         ],
@@ -74,6 +75,29 @@ def test_changed_notices_are_found_at_their_place(spark):
     assert scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_altered_license_texts_are_told_apart(spark):
+    draw, rows, want = random.Random(4), [], []
+    for name, texts in LICENSE_TEXTS.items():
+        for text in texts:
+            words = text.split()
+            if len(words) > 20:  # A name filled in, a tenth of the words lost, other layout.
+                words = [w.lower() for w in words if draw.random() > 0.1 or any(c.isdigit() for c in w) or w.istitle()]
+            rows.append((len(rows), "Copyright 2020 Example Ltd\n * " + "\n * ".join(words) + "\n\nimport os"))
+            want.append(name)
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id", "first_word").collect()
+    assert [(row["doc_id"], row["license"]) for row in found] == list(enumerate(want))
+    assert all(0.8 <= row["coverage"] <= 1 for row in found)
+
+
+def test_every_notice_holds_a_signal_word():
+    notices = [words_of(text) for texts in LICENSE_TEXTS.values() for text in texts]
+    signal = set(_signal_words(notices, 0.8))
+    for notice in notices:
+        missing = int(0.2 * len(notice) + 1e-9) if len(notice) >= 8 else 0
+        assert sum(word in signal for word in notice) > missing
+    assert len(signal) < 60
+
+
 def _generalised_jaccard(one: str, other: str) -> float:
     a, b = ({w: 1 + log(n) for w, n in Counter(text.lower().split()).items()} for text in (one, other))
     terms = a.keys() | b.keys()
