@@ -88,3 +88,16 @@ def test_each_combination_is_new_once():
     assert sorted(new_combinations(held, fresh)) == sorted(itertools.product(*both))
     assert sorted(new_combinations(both, [[9], [], []])) == sorted(itertools.product([9], *both[1:]))
     assert list(new_combinations([[1], []], [[2], []])) == []
+
+
+def test_many_small_files_share_a_micro_batch(spark, scratch):
+    rows = [(f"{code},XA001C1", {2010: "10 "}) for code in ("CR1003I", "CR2010I", "CR2011I")]
+    raw = raw_tables(spark, rows)
+    raw.tourism_matrix.repartition(3).write.parquet(f"{scratch}/landing")
+    matrix(spark, rows).repartition(3).write.mode("append").parquet(f"{scratch}/landing")
+    stream = read_matrix_stream(spark, f"{scratch}/landing", raw.tourism_matrix.schema, max_bytes=1 << 30)
+    wh = Warehouse(raw)
+    query = start_tourism_facts(stream, wh.dimension, wh.indicators, f"{scratch}/facts", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    assert sum(p["sources"][0]["numInputRows"] > 0 for p in query.recentProgress) == 1
+    assert spark.read.parquet(f"{scratch}/facts").count() == 8
