@@ -77,6 +77,22 @@ def test_pivot_equals_chain_of_joins(spark, seed):
     assert rows_of(pivoted) == rows_of(chained)
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_pivot_of_series_equals_pivot_of_their_observations(spark, seed):
+    rnd = random.Random(seed)
+    years = [2003, 2001, 2002]
+    rows = []
+    for _ in range(60):
+        known = [rnd.random() < 0.7 for _ in years]
+        rows.append((f"p{rnd.randint(0, 5)}", rnd.choice("ABCD"), (known, [rnd.choice([1, 2, None]) if k else None for k in known])))
+    series = spark.createDataFrame(rows, "region STRING, variable STRING, value STRUCT<known: ARRAY<BOOLEAN>, value: ARRAY<INT>>")
+    cells = [(r, y, v, x) for r, v, (known, values) in rows for y, k, x in zip(years, known, values) if k]
+    single = spark.createDataFrame(cells, "region STRING, year INT, variable STRING, value INT")
+    found = pivot_complete(series, ["region"], CODES, years=years)
+    assert found.columns == ["region", "year", "a", "b", "c"]
+    assert rows_of(found) == rows_of(pivot_complete(single, ["region", "year"], CODES))
+
+
 def test_expansion_in_chunks(spark):
     df = spark.createDataFrame([("x", 10), ("y", 1), ("z", 7)], "k STRING, n LONG")
     out = expand_multiplicity(df, "n", chunk=3)

@@ -24,6 +24,14 @@ def test_fact_build_plan(spark):
             assert bad not in plan
 
 
+def test_facts_shuffle_whole_series_once(spark):
+    wh = Warehouse(load_source_dir(spark, data_dir("sf0.001")))
+    for topic in (TOURISM, LABOUR):
+        for df in (wh.facts(topic), wh.facts(topic, exact=True)):
+            dealt = [line for line in plan_of(df).splitlines() if "hashpartitioning(region" in line]
+            assert len(dealt) == 1 and "year" not in dealt[0], dealt
+
+
 def test_year_range_prunes_matrix_columns(spark):
     wh = Warehouse(load_source_dir(spark, data_dir("sf0.001")))
     plan = plan_of(wh.facts(TOURISM, range(2010, 2014)))
