@@ -3,6 +3,7 @@ no Python UDF, pruned columns and year partition filters."""
 
 from metrostar.plans.analytics import in_years, trend_series
 from metrostar.plans.facts import fact_schema
+from metrostar.plans.observations import build_observation_table
 from metrostar.plans.topics import LABOUR, TOURISM
 from metrostar.plans.warehouse import Warehouse
 from metrostar.sources.raw import load_source_dir
@@ -32,6 +33,13 @@ def test_facts_shuffle_whole_series_once(spark):
             assert len(dealt) == 1 and "year" not in dealt[0], dealt
 
 
+def test_observations_are_settled_where_their_series_arrive(spark):
+    raw = load_source_dir(spark, data_dir("sf0.001"))
+    settled = build_observation_table(raw.tourism_matrix, raw.labour_matrix, raw.city_register, raw.indicator_catalog)
+    dealt = [line for line in plan_of(settled).splitlines() if "Exchange hashpartitioning" in line]
+    assert len(dealt) == 1 and "(region" in dealt[0], dealt
+
+
 def test_year_range_prunes_matrix_columns(spark):
     wh = Warehouse(load_source_dir(spark, data_dir("sf0.001")))
     plan = plan_of(wh.facts(TOURISM, range(2010, 2014)))
