@@ -101,3 +101,14 @@ def test_many_small_files_share_a_micro_batch(spark, scratch):
     query.awaitTermination()
     assert sum(p["sources"][0]["numInputRows"] > 0 for p in query.recentProgress) == 1
     assert spark.read.parquet(f"{scratch}/facts").count() == 8
+
+
+def test_cities_share_a_state(spark, scratch):
+    raw = raw_tables(spark, [], [(f"{code},{place}", {2010: "105 "}) for code in LABOUR_CODES for place in ("XA001C1", "XA002C1", "XB001C1")])
+    raw.labour_matrix.write.parquet(f"{scratch}/landing")
+    stream = read_matrix_stream(spark, f"{scratch}/landing", raw.labour_matrix.schema)
+    wh = Warehouse(raw)
+    query = start_labour_facts(stream, wh.dimension, wh.indicators, f"{scratch}/facts", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    assert spark.read.parquet(f"{scratch}/facts").select("index_city").distinct().count() == 3
