@@ -136,15 +136,14 @@ def reconcile_warehouse_load(tourism_matrix: DataFrame, labour_matrix: DataFrame
 
 def duplicate_matrix_keys(tourism_matrix: DataFrame, labour_matrix: DataFrame) -> DataFrame:
     """Raw keys on two or more rows: ``copies`` rows in ``versions``
-    distinct contents (NULL cells equal). Keys are counted from the key column
-    alone, and whole rows are compared for repeated keys only."""
+    distinct contents (NULL cells equal). A row's cells are compared by their
+    SHA-256 digest, so only keys and digests are shuffled, however many keys repeat."""
     rows = tagged_matrices(tourism_matrix, labour_matrix)
-    repeated = rows.groupBy("topic", MATRIX_KEY).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1")
-    same_key = (rows["topic"] == repeated["topic"]) & rows[MATRIX_KEY].eqNullSafe(repeated[MATRIX_KEY])
-    rows = rows.join(repeated, same_key, "left_semi")
-    distinct_rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    cells = F.to_json(F.struct(*[f"y{y}" for y in MATRIX_YEARS]))
+    contents = F.unhex(F.sha2(cells, 256)).alias("_contents")
+    versions = rows.groupBy("topic", F.col(MATRIX_KEY).alias("key"), contents).agg(F.count(F.lit(1)).alias("_n"))
     return (
-        distinct_rows.groupBy("topic", F.col(MATRIX_KEY).alias("key"))
+        versions.groupBy("topic", "key")
         .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("versions"))
         .filter(F.col("copies") >= 2)
     )

@@ -4,6 +4,7 @@ no Python UDF, pruned columns and year partition filters."""
 from metrostar.plans.analytics import in_years, trend_series
 from metrostar.plans.facts import fact_schema
 from metrostar.plans.observations import build_observation_table
+from metrostar.plans.quality import duplicate_matrix_keys
 from metrostar.plans.topics import LABOUR, TOURISM
 from metrostar.plans.warehouse import Warehouse
 from metrostar.sources.raw import load_source_dir
@@ -40,6 +41,12 @@ def test_observations_are_settled_where_their_series_arrive(spark):
     assert len(dealt) == 1 and "(region" in dealt[0], dealt
 
 
+def test_repeated_keys_are_found_without_shuffling_cells(spark):
+    raw = load_source_dir(spark, data_dir("sf0.001"))
+    plan = plan_of(duplicate_matrix_keys(raw.tourism_matrix, raw.labour_matrix))
+    assert "Join" not in plan and all("y2018" not in line for line in plan.splitlines() if "hashpartitioning" in line)
+
+
 def test_year_range_prunes_matrix_columns(spark):
     wh = Warehouse(load_source_dir(spark, data_dir("sf0.001")))
     plan = plan_of(wh.facts(TOURISM, range(2010, 2014)))
