@@ -35,7 +35,8 @@ def read_set(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish_sets(observations: DataFrame, register: DataFrame, countries: DataFrame, catalog: DataFrame, folder: str) -> DataFrame:
-    """Writes the sets below the new folder ``folder`` and returns their catalogue.
+    """Writes the sets below the new folder ``folder``, compressed with gzip, and
+    returns their catalogue.
 
     A country is the first two characters of the place code. A country's rows are
     written by as many tasks as their size asks for. Each publication has a folder
@@ -46,7 +47,7 @@ def publish_sets(observations: DataFrame, register: DataFrame, countries: DataFr
     rows = observations.join(labels, "variable").join(names, "region").withColumn("country", country_prefix("region"))
     rows = materialized(rows.select("country", "variable", "label", "region", "place_name", "year", "value", "flag"), "open_data_rows")
     ordered = rows.hint("rebalance", "country").sortWithinPartitions("country", "variable", "region", "year")
-    ordered.write.partitionBy("country").options(emptyValue='""', **_TEXT_FORMAT).csv(folder)
+    ordered.write.partitionBy("country").options(emptyValue='""', compression="gzip", **_TEXT_FORMAT).csv(folder)
     places = rows.groupBy("country", "region").agg(
         F.count("*").alias("_n"), F.count("flag").alias("_flagged"), F.min("year").alias("_first"), F.max("year").alias("_last")
     )

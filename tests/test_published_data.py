@@ -1,4 +1,5 @@
 from decimal import Decimal
+from pathlib import Path
 
 from metrostar.operators.reshape import MATRIX_YEARS
 from metrostar.plans import observations as O
@@ -27,6 +28,7 @@ def test_published_texts_and_numbers_come_back(spark, scratch):
         "XA": ("Aland", len(ODD_TEXTS), len(ODD_TEXTS), 1),
         "XB": (None, 1, 1, 1),
     }
+    assert {path.suffix for path in Path(catalogue["XA"].path).glob("part-*")} == {".gz"}
     names = dict((code, name) for code, name, _ in places)
     found = [tuple(r) for r in read_set(spark, catalogue["XA"].path).collect()]
     want = [(v, 'Beds, "all" ', r, names[r], y, Decimal(n), f) for v, r, y, n, f in rows if r.startswith("XA")]
