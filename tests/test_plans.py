@@ -1,6 +1,7 @@
 """Plan shape checks: one matrix scan per fact build, no Cartesian product,
 no Python UDF, pruned columns and year partition filters."""
 
+from metrostar import session
 from metrostar.plans.analytics import in_years, trend_series
 from metrostar.plans.facts import fact_schema
 from metrostar.plans.observations import build_observation_table
@@ -41,6 +42,19 @@ def test_observations_are_settled_where_their_series_arrive(spark):
     assert len(dealt) == 1 and "(region" in dealt[0], dealt
 
 
+def test_shuffles_have_more_parts_for_larger_matrices(spark, monkeypatch):
+    parts = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 5)
+    try:
+        raw = load_source_dir(spark, data_dir("sf0.001"))
+        tourism, labour = raw.tourism_matrix.count(), raw.labour_matrix.count()
+        assert int(spark.conf.get(parts)) == -(-(tourism + labour) // 5)
+        for topic, rows in ((TOURISM, tourism), (LABOUR, labour)):
+            assert f", {-(-rows // 5)}), REPARTITION_BY_NUM" in plan_of(Warehouse(raw).facts(topic))
+    finally:
+        spark.conf.unset(parts)
+
+
 def test_repeated_keys_are_found_without_shuffling_cells(spark):
     raw = load_source_dir(spark, data_dir("sf0.001"))
     plan = plan_of(duplicate_matrix_keys(raw.tourism_matrix, raw.labour_matrix))
