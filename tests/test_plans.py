@@ -4,7 +4,7 @@ no Python UDF, pruned columns and year partition filters."""
 from metrostar import session
 from metrostar.plans.analytics import in_years, trend_series
 from metrostar.plans.facts import fact_schema
-from metrostar.plans.observations import build_observation_table
+from metrostar.plans.observations import build_observation_table, city_measures
 from metrostar.plans.quality import duplicate_matrix_keys
 from metrostar.plans.topics import LABOUR, TOURISM
 from metrostar.plans.warehouse import Warehouse
@@ -61,6 +61,12 @@ def test_repeated_keys_are_found_without_shuffling_cells(spark):
     assert "Join" not in plan and all("y2018" not in line for line in plan.splitlines() if "hashpartitioning" in line)
 
 
+def test_city_measures_are_not_added_up_in_one_task(spark):
+    raw = load_source_dir(spark, data_dir("sf0.001"))
+    settled = build_observation_table(raw.tourism_matrix, raw.labour_matrix, raw.city_register, raw.indicator_catalog)
+    assert "SortMergeJoin [region" in plan_of(city_measures(settled, Warehouse(raw).dimension))
+
+
 def test_year_range_prunes_matrix_columns(spark):
     wh = Warehouse(load_source_dir(spark, data_dir("sf0.001")))
     plan = plan_of(wh.facts(TOURISM, range(2010, 2014)))
