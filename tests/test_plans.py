@@ -4,7 +4,7 @@ no Python UDF, pruned columns and year partition filters."""
 from metrostar import session
 from metrostar.plans.analytics import in_years, trend_series
 from metrostar.plans.facts import fact_schema
-from metrostar.plans.observations import build_observation_table, city_measures
+from metrostar.plans.observations import build_observation_table, city_measures, find_implausible_values
 from metrostar.plans.quality import duplicate_matrix_keys
 from metrostar.plans.topics import LABOUR, TOURISM
 from metrostar.plans.warehouse import Warehouse
@@ -42,6 +42,13 @@ def test_observations_are_settled_where_their_series_arrive(spark):
     assert len(dealt) == 1 and "(region" in dealt[0], dealt
 
 
+def test_values_are_judged_without_their_whole_series(spark):
+    raw = load_source_dir(spark, data_dir("sf0.001"))
+    settled = build_observation_table(raw.tourism_matrix, raw.labour_matrix, raw.city_register, raw.indicator_catalog)
+    years = [line for line in plan_of(find_implausible_values(settled)).splitlines() if "Generate posexplode" in line]
+    assert len(years) == 1 and years[0].count("_sorted") == 1, years
+
+
 def test_shuffles_have_more_parts_for_larger_matrices(spark, monkeypatch):
     parts = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     monkeypatch.setattr(session, "ROWS_PER_TASK", 5)
