@@ -35,6 +35,14 @@ def test_facts_shuffle_whole_series_once(spark):
             assert len(dealt) == 1 and "year" not in dealt[0], dealt
 
 
+def test_facts_have_no_filter_over_all_year_columns(spark):
+    # Where the columns are computed ones, Spark would plan such a filter for minutes.
+    wh = Warehouse(load_source_dir(spark, data_dir("sf0.001")))
+    for topic in (TOURISM, LABOUR):
+        plan = wh.facts(topic)._jdf.queryExecution().optimizedPlan().toString()
+        assert not [line for line in plan.splitlines() if "Filter" in line and "y2017" in line and "y2018" in line]
+
+
 def test_observations_are_settled_where_their_series_arrive(spark):
     raw = load_source_dir(spark, data_dir("sf0.001"))
     settled = build_observation_table(raw.tourism_matrix, raw.labour_matrix, raw.city_register, raw.indicator_catalog)
