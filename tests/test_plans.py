@@ -43,6 +43,13 @@ def test_facts_have_no_filter_over_all_year_columns(spark):
         assert not [line for line in plan.splitlines() if "Filter" in line and "y2017" in line and "y2018" in line]
 
 
+def test_digits_are_taken_from_a_cell_once(spark):
+    wh = Warehouse(load_source_dir(spark, data_dir("sf0.001")))
+    for topic in (TOURISM, LABOUR):
+        plan = wh.facts(topic)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("regexp_replace") == 1, plan
+
+
 def test_observations_are_settled_where_their_series_arrive(spark):
     raw = load_source_dir(spark, data_dir("sf0.001"))
     settled = build_observation_table(raw.tourism_matrix, raw.labour_matrix, raw.city_register, raw.indicator_catalog)
